@@ -1,0 +1,37 @@
+"""Sinks for streaming aggregations: per-batch update logs read as current tables.
+
+A streaming aggregation in update mode emits, each micro-batch, the full
+current value of every key the batch touched. `UpdateLog` appends those rows
+under `batch_id=<n>`; the current table is, per key, the row of the highest
+batch. A batch replayed after a failure writes the same rows again, which
+changes nothing in the current table, so the sink is idempotent without ever
+deleting files.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+@dataclass(frozen=True)
+class UpdateLog:
+    table_dir: str
+    keys: tuple[str, ...]
+
+    def append(self, batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").partitionBy(
+            "batch_id"
+        ).parquet(self.table_dir)
+
+    def current(self, spark: SparkSession, schema_cols: Sequence[str] | None = None) -> DataFrame:
+        """Per key, the most recent emitted row."""
+        log = spark.read.parquet(self.table_dir)
+        values = [c for c in (schema_cols or log.columns) if c not in self.keys and c != "batch_id"]
+        latest = log.groupBy(*self.keys).agg(
+            F.max_by(F.struct(*[F.col(c) for c in values]), F.col("batch_id")).alias("_row")
+        )
+        return latest.select(*self.keys, *[F.col("_row")[c].alias(c) for c in values])
