@@ -29,10 +29,13 @@ def decimal_or_null(c: str | Column) -> Column:
     """The whole text as a finite double when it is a decimal number, else null.
 
     A regular expression guards the cast, because a plain cast accepts
-    'NaN', 'Infinity' and suffixes such as '1d', none of which count.
+    'NaN', 'Infinity' and suffixes such as '1d', none of which count. Text
+    that passes it is never NaN; only an overflowing exponent ('1e999')
+    gives an infinity, which is dropped.
     """
     text = _col(c)
-    return finite(F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double")))
+    value = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
+    return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 
 def chart_number(c: str | Column) -> Column:

@@ -58,8 +58,9 @@ def vital_means(
     Conditional means in one aggregation take one exchange; a pivot would take two.
     Every stay with a row gets a row, with null where a vital has no value.
     """
-    value = chart_number(value_col)
-    return obs.groupBy(K).agg(*[_mean_of(name_col, v, value).alias(column_of(v)) for v in vitals])
+    # The number is parsed once per row, in a projection below the aggregation.
+    rows = obs.select(K, name_col, chart_number(value_col).alias("_value"))
+    return rows.groupBy(K).agg(*[_mean_of(name_col, v, F.col("_value")).alias(column_of(v)) for v in vitals])
 
 
 def lab_means(obs: DataFrame, labs: Sequence[str] = presets.LABS) -> DataFrame:
@@ -197,8 +198,8 @@ def stay_summary(
     the assessment counts are one algebraic aggregation over all rows; the
     admission values come from a second aggregation over admission rows only.
     """
-    rows = keyed(obs)
-    chart = chart_number("nursingchartvalue")
+    rows = keyed(obs).withColumn("_chart", chart_number("nursingchartvalue"))
+    chart = F.col("_chart")
     mean_cols = []
     for source, name, column in measures:
         if source == "lab":
