@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from wardflow import presets
 from wardflow.functions import chart_number
@@ -38,16 +39,22 @@ def feature_matrix_of(wide: DataFrame) -> tuple[DataFrame, feat.FeatureModel]:
 
 
 def build_feature_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fitted feature matrix of the labelled cohort; also written as CSV, key first, one column per indicator."""
-    wide = wide_table_of(tables.observations(spark, data_dir))
+    """Fitted feature matrix of the labelled cohort; also written as CSV, key first, one column per indicator.
+
+    The wide table feeds both the fit and the transform, so it is kept
+    (memory, then disk) instead of being rebuilt from the observations.
+    """
+    wide = wide_table_of(tables.observations(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
     matrix, model = feature_matrix_of(wide)
-    return saved_csv(
+    result = saved_csv(
         spark,
         matrix,
         "feature_matrix",
         out_dir,
         csv_view=lambda df: feat.flatten_indicators(df, model).drop(*presets.CATEGORY_COLUMNS),
     )
+    wide.unpersist()
+    return result
 
 
 def feature_fill_values(spark: SparkSession, data_dir: str) -> DataFrame:
