@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from support import assert_same, sql
 
-from wardflow.plans import cohort, evaluation, quality
+from wardflow.plans import cohort, evaluation, ingest, quality
 
 CASES = [
     ("wide_table", cohort.build_wide_table),
@@ -55,3 +55,18 @@ def test_job_matches_sql(spark, sf001, name, job):
 def test_job_matches_sql_on_odd_rows(spark, data_root, name, job):
     odd = str(data_root / "odd")
     assert_same(job(spark, odd), sql(name), odd)
+
+
+MORE = [
+    ("feature_matrix", cohort.build_feature_matrix),
+    ("unlabelled_feature_matrix", cohort.transform_unlabelled_features),
+    ("export_rows", ingest.ingest_observation_csv),
+    ("export_rejects", ingest.export_line_rejects),
+]
+
+
+@pytest.mark.parametrize("name,job", MORE, ids=[c[0] for c in MORE])
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_more_jobs_match_sql(spark, data_root, sf, name, job):
+    d = str(data_root / sf)
+    assert_same(job(spark, d), sql(name), d)
