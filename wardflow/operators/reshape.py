@@ -32,9 +32,15 @@ def drop_sentinel_rows(obs: DataFrame, value_col: str = "nursingchartvalue") ->
     return obs.filter(~F.col(value_col).eqNullSafe(F.lit(presets.SENTINEL)))
 
 
-def dedupe_records(obs: DataFrame, record_col: str = presets.RECORD_ID) -> DataFrame:
-    """One row per source record. Copies of a record are identical, so any one is kept."""
-    return obs.dropDuplicates([record_col])
+def dedupe_records(obs: DataFrame) -> DataFrame:
+    """One row per source record.
+
+    Copies of a record are identical rows, so distinct rows are distinct
+    records. Grouping on the whole row runs as a hash aggregation with no
+    aggregate buffers (in generated code), where keeping one row per record
+    id would need a sort-based aggregation over string columns.
+    """
+    return obs.distinct()
 
 
 def is_admission_row(markers: Sequence[str] = presets.ADMISSION_MARKERS) -> Column:

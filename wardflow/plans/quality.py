@@ -153,8 +153,12 @@ def stays_without_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def outcomes_without_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Outcome rows whose stay never occurs in the observations."""
-    observed = reshape.keyed(tables.observations(spark, data_dir)).select(K)
+    """Outcome rows whose stay never occurs in the observations.
+
+    The observed keys are made distinct first (combined map-side), so a stay
+    with a third of all rows sends one row per task into the anti join.
+    """
+    observed = reshape.keyed(tables.observations(spark, data_dir)).select(K).distinct()
     outcomes = tables.outcomes(spark, data_dir).select(K, F.col(LABEL).cast("int").alias(LABEL))
     return outcomes.join(observed, K, "left_anti")
 
@@ -162,20 +166,18 @@ def outcomes_without_observations(spark: SparkSession, data_dir: str) -> DataFra
 def top_stays_by_rows(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
     """The stays with the most distinct records, with their share of all keyed records.
 
-    Records are de-duplicated on the record id first (a balanced shuffle);
+    Records are de-duplicated first (a balanced shuffle on the whole record);
     the per-stay count then combines map-side, so the hottest stay costs one
-    partial row per task. The top rows come from a per-partition top-k merge.
+    partial row per task. The top rows come from a per-partition top-k merge,
+    and the total is a scalar subquery.
     """
     records = reshape.dedupe_records(reshape.keyed(tables.observations(spark, data_dir)).select(presets.RECORD_ID, K))
     counts = records.groupBy(K).agg(F.count(F.lit(1)).alias("n_records"))
-    total = counts.agg(F.sum("n_records").alias("_total")).withColumn("_one", F.lit(1))
-    leaders = counts.orderBy(F.col("n_records").desc(), F.col(K).asc()).limit(top).withColumn("_one", F.lit(1))
-    # `total` is a global aggregate: exactly one row, so broadcasting it is safe.
-    joined = leaders.join(F.broadcast(total), "_one")
-    rank = F.row_number().over(Window.partitionBy("_one").orderBy(F.col("n_records").desc(), F.col(K).asc()))
-    return joined.select(
-        rank.cast("int").alias("rank"), K, "n_records", (F.col("n_records") / F.col("_total")).alias("share")
-    )
+    total = counts.agg(F.sum("n_records")).scalar()
+    leaders = counts.orderBy(F.col("n_records").desc(), F.col(K).asc()).limit(top)
+    # At most `top` rows remain, so one window over them is small by construction.
+    rank = F.row_number().over(Window.orderBy(F.col("n_records").desc(), F.col(K).asc()))
+    return leaders.select(rank.cast("int").alias("rank"), K, "n_records", (F.col("n_records") / total).alias("share"))
 
 
 def measure_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
