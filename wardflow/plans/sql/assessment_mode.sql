@@ -11,6 +11,6 @@ counts AS (
 )
 SELECT patientunitstayid,
        CAST((list(code ORDER BY n DESC, code ASC))[1] AS INTEGER) AS mode_code,
-       sum(n) AS n_values
+       CAST(sum(n) AS BIGINT) AS n_values
 FROM counts
 GROUP BY patientunitstayid

@@ -20,26 +20,26 @@ per_stay AS (
         max(CASE WHEN nursingchartcelltypevalname = 'Respiratory Rate' AND chart_value IS NOT NULL THEN 1 ELSE 0 END) AS m11
     FROM kept GROUP BY patientunitstayid
 )
-SELECT 'glucose' AS measure, sum(m0) AS n_stays, sum(m0) / count(*) AS share FROM per_stay
+SELECT 'glucose' AS measure, CAST(sum(m0) AS BIGINT) AS n_stays, sum(m0) / count(*) AS share FROM per_stay
 UNION ALL
-SELECT 'pH' AS measure, sum(m1) AS n_stays, sum(m1) / count(*) AS share FROM per_stay
+SELECT 'pH' AS measure, CAST(sum(m1) AS BIGINT) AS n_stays, sum(m1) / count(*) AS share FROM per_stay
 UNION ALL
-SELECT 'GCS Total' AS measure, sum(m2) AS n_stays, sum(m2) / count(*) AS share FROM per_stay
+SELECT 'GCS Total' AS measure, CAST(sum(m2) AS BIGINT) AS n_stays, sum(m2) / count(*) AS share FROM per_stay
 UNION ALL
-SELECT 'Heart Rate' AS measure, sum(m3) AS n_stays, sum(m3) / count(*) AS share FROM per_stay
+SELECT 'Heart Rate' AS measure, CAST(sum(m3) AS BIGINT) AS n_stays, sum(m3) / count(*) AS share FROM per_stay
 UNION ALL
-SELECT 'Invasive BP Diastolic' AS measure, sum(m4) AS n_stays, sum(m4) / count(*) AS share FROM per_stay
+SELECT 'Invasive BP Diastolic' AS measure, CAST(sum(m4) AS BIGINT) AS n_stays, sum(m4) / count(*) AS share FROM per_stay
 UNION ALL
-SELECT 'Invasive BP Mean' AS measure, sum(m5) AS n_stays, sum(m5) / count(*) AS share FROM per_stay
+SELECT 'Invasive BP Mean' AS measure, CAST(sum(m5) AS BIGINT) AS n_stays, sum(m5) / count(*) AS share FROM per_stay
 UNION ALL
-SELECT 'Invasive BP Systolic' AS measure, sum(m6) AS n_stays, sum(m6) / count(*) AS share FROM per_stay
+SELECT 'Invasive BP Systolic' AS measure, CAST(sum(m6) AS BIGINT) AS n_stays, sum(m6) / count(*) AS share FROM per_stay
 UNION ALL
-SELECT 'Non-Invasive BP Diastolic' AS measure, sum(m7) AS n_stays, sum(m7) / count(*) AS share FROM per_stay
+SELECT 'Non-Invasive BP Diastolic' AS measure, CAST(sum(m7) AS BIGINT) AS n_stays, sum(m7) / count(*) AS share FROM per_stay
 UNION ALL
-SELECT 'Non-Invasive BP Mean' AS measure, sum(m8) AS n_stays, sum(m8) / count(*) AS share FROM per_stay
+SELECT 'Non-Invasive BP Mean' AS measure, CAST(sum(m8) AS BIGINT) AS n_stays, sum(m8) / count(*) AS share FROM per_stay
 UNION ALL
-SELECT 'Non-Invasive BP Systolic' AS measure, sum(m9) AS n_stays, sum(m9) / count(*) AS share FROM per_stay
+SELECT 'Non-Invasive BP Systolic' AS measure, CAST(sum(m9) AS BIGINT) AS n_stays, sum(m9) / count(*) AS share FROM per_stay
 UNION ALL
-SELECT 'O2 Saturation' AS measure, sum(m10) AS n_stays, sum(m10) / count(*) AS share FROM per_stay
+SELECT 'O2 Saturation' AS measure, CAST(sum(m10) AS BIGINT) AS n_stays, sum(m10) / count(*) AS share FROM per_stay
 UNION ALL
-SELECT 'Respiratory Rate' AS measure, sum(m11) AS n_stays, sum(m11) / count(*) AS share FROM per_stay
+SELECT 'Respiratory Rate' AS measure, CAST(sum(m11) AS BIGINT) AS n_stays, sum(m11) / count(*) AS share FROM per_stay

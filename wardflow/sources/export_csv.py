@@ -107,13 +107,16 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def typed_rows(parsed: DataFrame) -> DataFrame:
-    """Valid lines as observation rows: key as bigint, numeric columns as doubles, text as written."""
+    """Valid lines as observation rows: key as bigint, numeric columns as doubles, text as written.
+
+    Columns: file_name, line_no, the key, then the other export columns in export order.
+    """
     valid = parsed.filter(F.col("reason").isNull())
-    cols = []
+    cols = [integer_key(F.col(presets.KEY)).alias(presets.KEY)]
     for c in presets.EXPORT_COLUMNS:
         if c == presets.KEY:
-            cols.append(integer_key(F.col(c)).alias(c))
-        elif c in DOUBLE_COLUMNS:
+            continue
+        if c in DOUBLE_COLUMNS:
             cols.append(F.col(c).try_cast("double").alias(c))
         else:
             cols.append(F.col(c))
