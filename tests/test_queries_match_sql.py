@@ -70,3 +70,28 @@ MORE = [
 def test_more_jobs_match_sql(spark, data_root, sf, name, job):
     d = str(data_root / sf)
     assert_same(job(spark, d), sql(name), d)
+
+
+@pytest.fixture(scope="module")
+def odd_dir(spark):
+    from odd_tables import write_tables
+
+    return write_tables(spark)
+
+
+@pytest.mark.parametrize("name,job", CASES + MORE, ids=[c[0] for c in CASES + MORE])
+def test_job_matches_sql_on_hand_built_rows(spark, odd_dir, name, job):
+    assert_same(job(spark, odd_dir), sql(name), odd_dir)
+
+
+def test_hand_built_rows_reach_the_odd_cases(spark, odd_dir):
+    only_sentinel = {r[0]: r[1] for r in quality.sentinel_only_stays(spark, odd_dir).collect()}
+    assert only_sentinel == {40: 2}
+    conflicts = {r[0]: r[2] for r in quality.admission_conflicts(spark, odd_dir).collect()}
+    assert conflicts[20] == ["admissionweight"]
+    assert conflicts[70] == ["admissionweight", "ethnicity"]
+    variants = {(r[0], r[1]) for r in quality.measure_name_variants(spark, odd_dir).collect()}
+    assert variants == {("lab", "PH"), ("vital", "heart rate"), ("vital", "Heart Rate ")}
+    aucs = {r["run_id"]: r["auc"] for r in evaluation.run_auc(spark, odd_dir).collect()}
+    assert aucs[2] is None
+    assert aucs[3] == 0.25
