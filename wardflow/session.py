@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC dates, adaptive execution (runtime
 # broadcast of small shuffle outputs, skew-join splitting, partition
-# coalescing) and no web UI.
+# coalescing), disk-backed streaming state and no web UI.
 SESSION_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -19,6 +19,10 @@ SESSION_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Streaming state (record ids awaiting de-duplication, running sums per
+    # stay) lives in RocksDB on local disk instead of the executor heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 # Optional session setting naming the folder job outputs go to.

@@ -21,7 +21,10 @@ from wardflow.streaming.state_tables import UpdateLog
 K = presets.KEY
 VITAL_NAME = "nursingchartcelltypevalname"
 
-# How far behind the newest loaded record a copy may still arrive.
+# How far behind the newest loaded record a copy may still arrive. Record
+# ids are kept in state this long; records loaded further behind the newest
+# one would be dropped as late, so the source must land files in load order
+# (copies share loaded_at, so they always fall within the delay).
 DEFAULT_DEDUPE_DELAY = "2 days"
 
 
@@ -66,8 +69,9 @@ def start_vital_means(
     checkpoint_dir: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    dedupe_delay: str = DEFAULT_DEDUPE_DELAY,
 ) -> StreamingQuery:
-    records = record_stream(spark, source_dir, schema, max_files_per_trigger=max_files_per_trigger)
+    records = record_stream(spark, source_dir, schema, dedupe_delay, max_files_per_trigger)
     return _run(vital_means_query(records), UpdateLog(table_dir, (K, "vital")), checkpoint_dir, available_now)
 
 
@@ -104,8 +108,9 @@ def start_load_counts(
     checkpoint_dir: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    dedupe_delay: str = DEFAULT_DEDUPE_DELAY,
 ) -> StreamingQuery:
-    records = record_stream(spark, source_dir, schema, max_files_per_trigger=max_files_per_trigger)
+    records = record_stream(spark, source_dir, schema, dedupe_delay, max_files_per_trigger)
     return _run(load_counts_query(records), UpdateLog(table_dir, ("load_date", "kind")), checkpoint_dir, available_now)
 
 
