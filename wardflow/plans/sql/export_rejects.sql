@@ -47,7 +47,7 @@ cols AS (
         CASE WHEN count_ok AND list_position(names, 'unitvisitnumber') > 0 THEN fields[list_position(names, 'unitvisitnumber')] END AS "unitvisitnumber"
     FROM mapped
 ),
-judged AS (
+checked AS (
     SELECT *,
         CASE WHEN NOT well_formed THEN 'quote'
              WHEN NOT count_ok THEN 'field_count'
@@ -56,4 +56,4 @@ judged AS (
         END AS reason
     FROM cols
 )
-SELECT file_name, line_no, reason FROM judged WHERE reason IS NOT NULL
+SELECT file_name, line_no, reason FROM checked WHERE reason IS NOT NULL
