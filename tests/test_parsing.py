@@ -49,3 +49,18 @@ def test_whole_text_parse_does_not_trim(spark):
 def test_integer_key(spark, text, expected):
     row = spark.createDataFrame([(text,)], "t string").select(integer_key(F.col("t")).alias("k")).first()
     assert row["k"] == expected
+
+
+def test_utc_date_ignores_session_time_zone(spark):
+    import datetime as dt
+
+    from wardflow.functions import utc_date
+
+    ts = dt.datetime(2026, 3, 1, 23, 30, tzinfo=dt.timezone.utc)
+    df = spark.createDataFrame([(ts,)], "t timestamp")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        assert df.select(utc_date("t").alias("d")).first()["d"] == dt.date(2026, 3, 1)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

@@ -8,6 +8,7 @@ from wardflow.functions.parsing import (
     finite,
     integer_key,
     is_chart_number,
+    utc_date,
 )
 
 __all__ = [
@@ -21,4 +22,5 @@ __all__ = [
     "is_chart_number",
     "lookup_code",
     "squeeze",
+    "utc_date",
 ]

@@ -53,3 +53,8 @@ def integer_key(c: str | Column) -> Column:
     text = _col(c)
     whole = F.regexp_replace(text, r"\.0+$", "")
     return F.when(text.rlike(INTEGER_KEY_PATTERN), whole.try_cast("bigint"))
+
+
+def utc_date(c: str | Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(c)) / F.lit(86_400_000_000)).cast("int"))

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from wardflow import presets
-from wardflow.functions import chart_number
+from wardflow.functions import chart_number, utc_date
 from wardflow.streaming.state_tables import UpdateLog
 
 K = presets.KEY
@@ -96,7 +96,7 @@ def record_kind() -> F.Column:
 
 def load_counts_query(records: DataFrame) -> DataFrame:
     """Records per UTC load date and record kind."""
-    rows = records.select(F.to_date("loaded_at").alias("load_date"), record_kind().alias("kind"))
+    rows = records.select(utc_date("loaded_at").alias("load_date"), record_kind().alias("kind"))
     return rows.groupBy("load_date", "kind").agg(F.count(F.lit(1)).alias("n_records"))
 
 
