@@ -101,3 +101,21 @@ def test_export_ingest_restart_parses_each_file_once(spark, sf001):
     assert got.count() == parsed.filter("reason IS NULL").count()
     assert export_stream.quarantined_lines(spark, quarantine).count() == parsed.filter("reason IS NOT NULL").count()
     assert presets.KEY in got.columns
+
+
+def test_wide_increments_day_by_day_on_hand_built_rows(spark):
+    from odd_tables import OBS_SCHEMA, _row, observation_rows
+
+    rows = observation_rows() + [_row(500, 40, 20, nursingchartcelltypevalname="GCS Total", nursingchartvalue="9")]
+    obs = spark.createDataFrame(rows, OBS_SCHEMA)
+    root = tempfile.mkdtemp(prefix="wardflow-stream-test-")
+    landing, table_dir, ck = f"{root}/landing", f"{root}/table", f"{root}/ck"
+    table = wide_increments.WideTableIncrements(table_dir)
+    days = sorted({r["d"] for r in obs.select(F.to_date("loaded_at").alias("d")).distinct().collect()})
+    for day in days:
+        _land(obs.filter(F.to_date("loaded_at") == F.lit(day)), landing)
+        wide_increments.start_wide_increments(spark, landing, obs.schema, table_dir, ck).awaitTermination()
+        so_far = reshape.dedupe_records(obs.filter(F.to_date("loaded_at") <= F.lit(day)))
+        assert normalized(table.current(spark).collect()) == normalized(reshape.wide_table(so_far).collect())
+        keys = {r[presets.KEY] for r in table.current(spark).collect()}
+        assert (40 in keys) == (day >= days[-1])

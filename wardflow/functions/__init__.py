@@ -5,7 +5,6 @@ from wardflow.functions.parsing import (
     DECIMAL_PATTERN,
     chart_number,
     decimal_or_null,
-    finite,
     integer_key,
     is_chart_number,
     utc_date,
@@ -17,7 +16,6 @@ __all__ = [
     "chart_number",
     "decimal_or_null",
     "ethnicity_code",
-    "finite",
     "integer_key",
     "is_chart_number",
     "lookup_code",

@@ -20,11 +20,6 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def finite(x: Column) -> Column:
-    """x if it is a finite double, else null."""
-    return F.when(~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))), x)
-
-
 def decimal_or_null(c: str | Column) -> Column:
     """The whole text as a finite double when it is a decimal number, else null.
 

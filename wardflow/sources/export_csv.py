@@ -33,6 +33,7 @@ BOM = r"\uFEFF"  # byte-order mark, as a Java regex escape
 # Output column types, as in the observation tables.
 DOUBLE_COLUMNS = set(presets.EXPORT_NUMERIC)
 
+# Reasons a line is set aside, in the order they are checked.
 REJECT_REASONS = ("quote", "field_count", "key", "number")
 
 
