@@ -24,6 +24,6 @@ def test_runs_a_writing_job(spark, sf0001):
 
 
 def test_every_registered_kind_of_job_is_listed():
-    names = set(cli._reporting_jobs()) | set(cli.WRITING_JOBS)
+    names = set(cli.REPORTING_JOBS) | set(cli.WRITING_JOBS)
     for expected in ("run_auc", "observation_quality_report", "holdout_split", "build_stay_summary"):
         assert expected in names
