@@ -2,9 +2,11 @@
 
 A job output is a folder. Each write adds a new version under it,
 `version=<utc time>-<id>`, in append mode, so a rerun replaces what readers
-see without deleting anything an earlier run wrote. Readers take the newest
-version. A version becomes visible only when Spark's output committer has
-committed the whole write, so a failed job never leaves a half table behind.
+see without deleting anything an earlier run wrote. After the data is
+committed, the version name is appended to a one-row-per-version table in
+`_versions` (ignored by readers of the data, as its name starts with '_').
+Readers take the newest recorded version, so a failed or half-done write is
+never read, and finding it never scans the data.
 """
 
 from __future__ import annotations
@@ -35,27 +37,33 @@ def publish(
     for k, v in (options or {}).items():
         writer = writer.option(k, v)
     writer.partitionBy(VERSION_COL, *partition_by).save(table_dir)
+    spark = df.sparkSession
+    spark.createDataFrame([(version,)], f"{VERSION_COL} string").write.mode("append").parquet(_log(table_dir))
     return f"{table_dir.rstrip('/')}/{VERSION_COL}={version}"
 
 
+def _log(table_dir: str) -> str:
+    return f"{table_dir.rstrip('/')}/_versions"
+
+
 def publish_csv(df: DataFrame, table_dir: str, partition_by: Sequence[str] = ()) -> str:
     """Write `df` as CSV part files with a header, as a new version of `table_dir`."""
     return publish(df, table_dir, "csv", partition_by, CSV_OPTIONS)
 
 
-def latest_version(spark: SparkSession, table_dir: str, fmt: str = "parquet") -> str | None:
+def latest_version(spark: SparkSession, table_dir: str) -> str | None:
     """The newest committed version name of a table folder, or None when it has none."""
     try:
-        listing = spark.read.format(fmt).option("header", "true").load(table_dir)
-    except Exception:  # an absent or empty folder has no versions
+        log = spark.read.parquet(_log(table_dir))
+    except Exception:  # no version has been committed yet
         return None
-    row = listing.agg(F.max(VERSION_COL).alias("v")).first()
+    row = log.agg(F.max(VERSION_COL).alias("v")).first()
     return row["v"] if row else None
 
 
 def read_latest(spark: SparkSession, table_dir: str, fmt: str = "parquet", schema=None) -> DataFrame:
     """The newest version of a table written by publish()."""
-    version = latest_version(spark, table_dir, fmt)
+    version = latest_version(spark, table_dir)
     if version is None:
         raise FileNotFoundError(f"no committed version under {table_dir}")
     reader = spark.read.format(fmt).option("basePath", table_dir)
