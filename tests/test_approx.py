@@ -5,6 +5,7 @@ from __future__ import annotations
 import bisect
 
 import duckdb
+from pyspark.sql import functions as F
 import pytest
 
 from wardflow import presets
@@ -72,3 +73,18 @@ def test_vital_quartiles(spark, data_root, sf):
         assert r["n_values"] == len(xs)
         for q, col in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75")):
             assert _within(xs, r[col], q * len(xs), 0.01 * len(xs))
+
+
+def test_small_distinct_counts_are_exact(spark, tmp_path):
+    # Made-up rows: one measure name per distinct-stay count from 1 to 150.
+    rows = []
+    obs_id = 0
+    for n_stays in range(1, 151):
+        for k in range(n_stays):
+            obs_id += 1
+            rows.append((obs_id, 10_000 * n_stays + k, f"m{n_stays}"))
+    df = spark.createDataFrame(rows, "obs_id bigint, patientunitstayid bigint, labname string")
+    df = df.withColumn("nursingchartcelltypevalname", F.lit(None).cast("string"))
+    df.write.parquet(str(tmp_path / "observations.parquet"))
+    got = {r["name"]: r["approx_stays"] for r in quality.approx_stays_per_measure(spark, str(tmp_path)).collect()}
+    assert all(got[f"m{n}"] == n for n in range(1, 151))

@@ -7,6 +7,7 @@ tasks, then a map-side-combined count per group.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -26,12 +27,17 @@ VITAL_NAME = "nursingchartcelltypevalname"
 VITAL_QUANTILE_ACCURACY = 10000
 # Relative standard deviation of the approximate distinct counts.
 DISTINCT_RSD = 0.01
+# Below this estimate a distinct count is recomputed exactly.
+EXACT_BELOW = 200
 
 
 def _distinct_count(rows: DataFrame, groups: list[str], key: str, name: str, extra: dict | None = None) -> DataFrame:
     """Per group: distinct non-null `key` values, plus sums of the given per-row counts."""
     extra = extra or {}
-    per_key = rows.groupBy(*groups, key).agg(*[F.sum(expr).alias(n) for n, expr in extra.items()])
+    if extra:
+        per_key = rows.groupBy(*groups, key).agg(*[F.sum(expr).alias(n) for n, expr in extra.items()])
+    else:
+        per_key = rows.select(*groups, key).distinct()
     return per_key.groupBy(*groups).agg(
         F.count(F.col(key)).alias(name), *[F.sum(n).cast("bigint").alias(n) for n in extra]
     )
@@ -280,8 +286,23 @@ def approx_vital_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_stays_per_measure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate distinct stays per lab and vital name (HyperLogLog++), with exact row counts."""
+    """Approximate distinct stays per lab and vital name (HyperLogLog++), with exact row counts.
+
+    The sketch can miss a key or two when few keys share its registers, so
+    names whose estimate is below EXACT_BELOW are counted exactly: only
+    their rows are read again, and the list of such names is bounded by the
+    number of distinct names.
+    """
     names = _measure_names(reshape.keyed(tables.observations(spark, data_dir)))
-    return names.groupBy("source", "name").agg(
+    sketch = names.groupBy("source", "name").agg(
         F.count(F.lit(1)).alias("n_rows"), F.approx_count_distinct(K, DISTINCT_RSD).alias("approx_stays")
     )
+    small = [(r["source"], r["name"]) for r in sketch.filter(F.col("approx_stays") < EXACT_BELOW).collect()]
+    if not small:
+        return sketch
+    wanted = reduce(lambda a, b: a | b, [(F.col("source") == s_) & (F.col("name") == n_) for s_, n_ in small])
+    exact = _distinct_count(names.filter(wanted), ["source", "name"], K, "exact_stays")
+    joined = sketch.join(exact, ["source", "name"], "left")
+    return joined.select(
+        "source", "name", "n_rows", F.coalesce(F.col("exact_stays"), F.col("approx_stays")).alias("approx_stays")
+    )
