@@ -25,3 +25,22 @@ def test_csv_keeps_tiny_scores_and_integer_keys(spark):
     assert text.splitlines()[0] == "patientunitstayid,hospitaldischargestatus"
     back = read_latest(spark, folder, "csv", schema="patientunitstayid bigint, hospitaldischargestatus double")
     assert sorted(back.collect(), key=lambda r: r[0]) == sorted(df.collect(), key=lambda r: r[0])
+
+
+def test_feature_matrix_csv_round_trip(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from wardflow import presets
+    from wardflow.operators import features as feat
+    from wardflow.plans import cohort
+    from wardflow.sources import tables
+
+    out = tempfile.mkdtemp(prefix="wardflow-matrix-csv-")
+    matrix = cohort.build_feature_matrix(spark, sf001, out_dir=out)
+    model = feat.fit_features(cohort.wide_table_of(tables.observations(spark, sf001)))
+    flat = feat.flatten_indicators(matrix, model).drop(*presets.CATEGORY_COLUMNS)
+    back = read_latest(spark, out, "csv", schema=flat.schema)
+    assert back.columns[0] == presets.KEY
+    assert back.count() == flat.count()
+    assert back.exceptAll(flat).count() == 0 and flat.exceptAll(back).count() == 0
+    assert back.filter(F.col(presets.KEY).isNull()).count() == 0
