@@ -212,8 +212,7 @@ def label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     outcomes = tables.outcomes(spark, data_dir).select(K, F.col(LABEL).cast("int").alias(LABEL))
     flagged = outcomes.join(observed, K, "left").withColumn("has_observations", F.coalesce("_seen", F.lit(False)))
     counts = flagged.groupBy(LABEL, "has_observations").agg(F.count(F.lit(1)).alias("n_stays"))
-    # At most four groups, so one window over them is small by construction.
-    total = F.sum("n_stays").over(Window.partitionBy(F.lit(1)))
+    total = outcomes.agg(F.count(F.lit(1))).scalar()
     return counts.select(LABEL, "has_observations", "n_stays", (F.col("n_stays") / total).alias("share"))
 
 
