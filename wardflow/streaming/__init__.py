@@ -1,0 +1 @@
+"""Structured Streaming and incremental jobs over landing folders, restartable from checkpoints."""
