@@ -37,11 +37,15 @@ def publish(
     for k, v in (options or {}).items():
         writer = writer.option(k, v)
     writer.partitionBy(VERSION_COL, *partition_by).save(table_dir)
-    spark = df.sparkSession
-    spark.createDataFrame([(version,)], f"{VERSION_COL} string").write.mode("append").parquet(_log(table_dir))
+    record_version(df.sparkSession, table_dir, version)
     return f"{table_dir.rstrip('/')}/{VERSION_COL}={version}"
 
 
+def record_version(spark: SparkSession, table_dir: str, version: str) -> None:
+    """Mark `table_dir/version=<version>` as committed; call after its contents are fully written."""
+    spark.createDataFrame([(version,)], f"{VERSION_COL} string").write.mode("append").parquet(_log(table_dir))
+
+
 def _log(table_dir: str) -> str:
     return f"{table_dir.rstrip('/')}/_versions"
 
