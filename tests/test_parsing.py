@@ -64,3 +64,33 @@ def test_utc_date_ignores_session_time_zone(spark):
         assert df.select(utc_date("t").alias("d")).first()["d"] == dt.date(2026, 3, 1)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def _python_chart_number(text):
+    import math
+    import re
+
+    if text is None:
+        return None
+    t = text.strip(" ")
+    if not re.fullmatch(r"[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?", t):
+        return None
+    v = float(t)
+    return v if math.isfinite(v) else None
+
+
+def test_chart_number_matches_plain_rule_on_generated_texts(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    texts = st.text(alphabet="0123456789.+-eE naNifI_d", max_size=10)
+
+    @settings(max_examples=1, suppress_health_check=list(HealthCheck), deadline=None)
+    @given(st.lists(texts, min_size=200, max_size=400))
+    def check(batch):
+        df = spark.createDataFrame([(t,) for t in batch], "t string")
+        got = [r["v"] for r in df.select(chart_number("t").alias("v")).collect()]
+        assert got == [_python_chart_number(t) for t in batch]
+
+    for _ in range(5):
+        check()

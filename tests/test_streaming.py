@@ -47,15 +47,19 @@ def test_vital_means_survive_restart(spark, sf001, obs):
     assert_same(observation_streams.current_vital_means(spark, table), sql("stream_vital_means"), sf001)
 
 
-def test_load_counts_in_batches(spark, sf001, obs):
+def test_load_counts_in_batches_and_after_restart(spark, sf001, obs):
     root = tempfile.mkdtemp(prefix="wardflow-stream-test-")
     landing = f"{root}/landing"
-    for chunk in _chunks(obs):
-        _land(chunk, landing)
-    q = observation_streams.start_load_counts(
+    first, second, third = _chunks(obs)
+    _land(first, landing)
+    _land(second, landing)
+    observation_streams.start_load_counts(
         spark, landing, obs.schema, f"{root}/table", f"{root}/ck", max_files_per_trigger=1
-    )
-    q.awaitTermination()
+    ).awaitTermination()
+    _land(third, landing)
+    observation_streams.start_load_counts(
+        spark, landing, obs.schema, f"{root}/table", f"{root}/ck", max_files_per_trigger=1
+    ).awaitTermination()
     assert_same(observation_streams.current_load_counts(spark, f"{root}/table"), sql("daily_load_counts"), sf001)
 
 
@@ -97,9 +101,9 @@ def test_export_ingest_restart_parses_each_file_once(spark, sf001):
     got = export_stream.ingested_rows(spark, rows)
     keys = got.groupBy("file_name", "line_no").count()
     assert keys.filter("count > 1").count() == 0
-    parsed = export_stream.export_csv.parse_lines(lines)
-    assert got.count() == parsed.filter("reason IS NULL").count()
-    assert export_stream.quarantined_lines(spark, quarantine).count() == parsed.filter("reason IS NOT NULL").count()
+    rows_batch, rejects_batch = export_stream.export_csv.ingest(lines)
+    assert normalized(got.collect()) == normalized(rows_batch.collect())
+    assert normalized(export_stream.quarantined_lines(spark, quarantine).collect()) == normalized(rejects_batch.collect())
     assert presets.KEY in got.columns
 
 
