@@ -123,3 +123,19 @@ def test_wide_increments_day_by_day_on_hand_built_rows(spark):
         assert normalized(table.current(spark).collect()) == normalized(reshape.wide_table(so_far).collect())
         keys = {r[presets.KEY] for r in table.current(spark).collect()}
         assert (40 in keys) == (day >= days[-1])
+
+
+def test_update_log_snapshots_keep_the_current_table(spark):
+    from wardflow.streaming.state_tables import UpdateLog
+
+    root = tempfile.mkdtemp(prefix="wardflow-update-log-")
+    with_snapshots = UpdateLog(f"{root}/a", ("k",), snapshot_every=2)
+    without = UpdateLog(f"{root}/b", ("k",), snapshot_every=0)
+    batches = [[(1, 10), (2, 20)], [(2, 21)], [(3, 30)], [(1, 11), (3, 31)], [(4, 40)]]
+    for i, rows in enumerate(batches):
+        df = spark.createDataFrame(rows, "k int, v int")
+        with_snapshots.append(df, i)
+        without.append(df, i)
+    a = sorted(map(tuple, with_snapshots.current(spark, ["k", "v"]).collect()))
+    b = sorted(map(tuple, without.current(spark, ["k", "v"]).collect()))
+    assert a == b == [(1, 11), (2, 21), (3, 31), (4, 40)]

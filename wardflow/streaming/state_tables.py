@@ -2,10 +2,16 @@
 
 A streaming aggregation in update mode emits, each micro-batch, the full
 current value of every key the batch touched. `UpdateLog` appends those rows
-under `batch_id=<n>`; the current table is, per key, the row of the highest
-batch. A batch replayed after a failure writes the same rows again, which
-changes nothing in the current table, so the sink is idempotent without ever
-deleting files.
+under `updates/batch_id=<n>`; the current table is, per key, the row of the
+highest batch. A batch replayed after a failure writes the same rows again,
+which changes nothing in the current table, so the sink is idempotent
+without ever deleting files.
+
+So that readers need not scan every batch ever written, every
+`snapshot_every` batches the current table is written once more as a
+snapshot under `snapshots/batch_id=<n>` and recorded in `_snapshots`.
+Readers start from the newest recorded snapshot and add the updates of later
+batches only.
 """
 
 from __future__ import annotations
@@ -16,22 +22,58 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+DEFAULT_SNAPSHOT_EVERY = 50
+
 
 @dataclass(frozen=True)
 class UpdateLog:
     table_dir: str
     keys: tuple[str, ...]
+    snapshot_every: int = DEFAULT_SNAPSHOT_EVERY
+
+    @property
+    def _updates(self) -> str:
+        return f"{self.table_dir.rstrip('/')}/updates"
+
+    @property
+    def _snapshots(self) -> str:
+        return f"{self.table_dir.rstrip('/')}/snapshots"
+
+    @property
+    def _snapshot_log(self) -> str:
+        return f"{self.table_dir.rstrip('/')}/_snapshots"
 
     def append(self, batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").partitionBy(
             "batch_id"
-        ).parquet(self.table_dir)
+        ).parquet(self._updates)
+        if self.snapshot_every and batch_id > 0 and batch_id % self.snapshot_every == 0:
+            self._snapshot(batch.sparkSession, batch_id, batch.columns)
+
+    def _snapshot(self, spark: SparkSession, batch_id: int, columns: Sequence[str]) -> None:
+        table = self.current(spark, columns)
+        table.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").partitionBy(
+            "batch_id"
+        ).parquet(self._snapshots)
+        spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("append").parquet(self._snapshot_log)
+
+    def _last_snapshot(self, spark: SparkSession) -> int | None:
+        try:
+            row = spark.read.parquet(self._snapshot_log).agg(F.max("batch_id").alias("b")).first()
+        except Exception:  # no snapshot recorded yet
+            return None
+        return None if row is None or row["b"] is None else int(row["b"])
 
     def current(self, spark: SparkSession, schema_cols: Sequence[str] | None = None) -> DataFrame:
         """Per key, the most recent emitted row."""
-        log = spark.read.parquet(self.table_dir)
-        values = [c for c in (schema_cols or log.columns) if c not in self.keys and c != "batch_id"]
-        latest = log.groupBy(*self.keys).agg(
+        updates = spark.read.parquet(self._updates)
+        snap = self._last_snapshot(spark)
+        if snap is not None:
+            later = updates.filter(F.col("batch_id") > F.lit(snap))
+            base = spark.read.parquet(self._snapshots).filter(F.col("batch_id") == F.lit(snap))
+            updates = base.unionByName(later.select(*base.columns))
+        values = [c for c in (schema_cols or updates.columns) if c not in self.keys and c != "batch_id"]
+        latest = updates.groupBy(*self.keys).agg(
             F.max_by(F.struct(*[F.col(c) for c in values]), F.col("batch_id")).alias("_row")
         )
         return latest.select(*self.keys, *[F.col("_row")[c].alias(c) for c in values])
