@@ -44,7 +44,7 @@ def test_whole_text_parse_does_not_trim(spark):
 
 @pytest.mark.parametrize(
     "text,expected",
-    [("1234567", 1234567), ("1234567.0", 1234567), ("n/a", None), ("12.5", None), ("", None), (None, None)],
+    [("1234567", 1234567), ("1234567.0", 1234567), ("1234567.00", None), ("+5", None), ("n/a", None), ("12.5", None), ("", None), (None, None)],
 )
 def test_integer_key(spark, text, expected):
     row = spark.createDataFrame([(text,)], "t string").select(integer_key(F.col("t")).alias("k")).first()

@@ -51,7 +51,7 @@ checked AS (
     SELECT *,
         CASE WHEN NOT well_formed THEN 'quote'
              WHEN NOT count_ok THEN 'field_count'
-             WHEN NOT coalesce(regexp_full_match(patientunitstayid, '[+-]?[0-9]+(\.0+)?'), false) THEN 'key'
+             WHEN NOT coalesce(regexp_full_match(patientunitstayid, '[0-9]+(\.0)?'), false) THEN 'key'
              WHEN NOT (("admissionheight" IS NULL OR regexp_full_match("admissionheight", '[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?')) AND ("admissionweight" IS NULL OR regexp_full_match("admissionweight", '[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?')) AND ("labresult" IS NULL OR regexp_full_match("labresult", '[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?')) AND ("offset" IS NULL OR regexp_full_match("offset", '[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?')) AND ("unitvisitnumber" IS NULL OR regexp_full_match("unitvisitnumber", '[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?'))) THEN 'number'
         END AS reason
     FROM cols
