@@ -118,7 +118,9 @@ def test_wide_increments_day_by_day_on_hand_built_rows(spark):
     days = sorted({r["d"] for r in obs.select(F.to_date("loaded_at").alias("d")).distinct().collect()})
     for day in days:
         _land(obs.filter(F.to_date("loaded_at") == F.lit(day)), landing)
-        wide_increments.start_wide_increments(spark, landing, obs.schema, table_dir, ck).awaitTermination()
+        wide_increments.start_wide_increments(
+            spark, landing, obs.schema, table_dir, ck, snapshot_every=3
+        ).awaitTermination()
         so_far = reshape.dedupe_records(obs.filter(F.to_date("loaded_at") <= F.lit(day)))
         assert normalized(table.current(spark).collect()) == normalized(reshape.wide_table(so_far).collect())
         keys = {r[presets.KEY] for r in table.current(spark).collect()}

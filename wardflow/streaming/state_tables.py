@@ -57,17 +57,32 @@ class UpdateLog:
         ).parquet(self._snapshots)
         spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("append").parquet(self._snapshot_log)
 
-    def _last_snapshot(self, spark: SparkSession) -> int | None:
+    def _last_snapshot(self, spark: SparkSession, upto: int | None = None) -> int | None:
         try:
-            row = spark.read.parquet(self._snapshot_log).agg(F.max("batch_id").alias("b")).first()
+            log = spark.read.parquet(self._snapshot_log)
         except Exception:  # no snapshot recorded yet
             return None
+        if upto is not None:
+            log = log.filter(F.col("batch_id") <= F.lit(upto))
+        row = log.agg(F.max("batch_id").alias("b")).first()
         return None if row is None or row["b"] is None else int(row["b"])
 
-    def current(self, spark: SparkSession, schema_cols: Sequence[str] | None = None) -> DataFrame:
-        """Per key, the most recent emitted row."""
+    def written(self, spark: SparkSession, batch_id: int) -> bool:
+        """Whether rows of this batch were already appended (a replayed batch)."""
+        try:
+            rows = spark.read.parquet(self._updates).filter(F.col("batch_id") == F.lit(batch_id))
+        except Exception:  # nothing appended yet
+            return False
+        return rows.limit(1).count() > 0
+
+    def current(
+        self, spark: SparkSession, schema_cols: Sequence[str] | None = None, upto: int | None = None
+    ) -> DataFrame:
+        """Per key, the most recent emitted row (of batches up to `upto`, when given)."""
         updates = spark.read.parquet(self._updates)
-        snap = self._last_snapshot(spark)
+        if upto is not None:
+            updates = updates.filter(F.col("batch_id") <= F.lit(upto))
+        snap = self._last_snapshot(spark, upto)
         if snap is not None:
             later = updates.filter(F.col("batch_id") > F.lit(snap))
             base = spark.read.parquet(self._snapshots).filter(F.col("batch_id") == F.lit(snap))
