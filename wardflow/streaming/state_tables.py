@@ -88,7 +88,8 @@ class UpdateLog:
             base = spark.read.parquet(self._snapshots).filter(F.col("batch_id") == F.lit(snap))
             updates = base.unionByName(later.select(*base.columns))
         values = [c for c in (schema_cols or updates.columns) if c not in self.keys and c != "batch_id"]
-        latest = updates.groupBy(*self.keys).agg(
-            F.max_by(F.struct(*[F.col(c) for c in values]), F.col("batch_id")).alias("_row")
-        )
-        return latest.select(*self.keys, *[F.col("_row")[c].alias(c) for c in values])
+        # Newest batch per key (a hash aggregation on the key), then that
+        # batch's rows; a replayed batch may have appended identical rows twice.
+        newest = updates.groupBy(*self.keys).agg(F.max("batch_id").alias("batch_id"))
+        latest = updates.join(newest, [*self.keys, "batch_id"], "left_semi")
+        return latest.select(*self.keys, *values).distinct()
