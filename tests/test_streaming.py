@@ -141,3 +141,17 @@ def test_update_log_snapshots_keep_the_current_table(spark):
     a = sorted(map(tuple, with_snapshots.current(spark, ["k", "v"]).collect()))
     b = sorted(map(tuple, without.current(spark, ["k", "v"]).collect()))
     assert a == b == [(1, 11), (2, 21), (3, 31), (4, 40)]
+
+
+def test_update_log_replayed_batch_gives_one_row_per_key(spark):
+    from wardflow.streaming.state_tables import UpdateLog
+
+    log = UpdateLog(tempfile.mkdtemp(prefix="wardflow-update-log-"), ("k",), snapshot_every=0)
+    first = spark.createDataFrame([(1, 10), (2, 20)], "k int, v int")
+    second = spark.createDataFrame([(2, 21)], "k int, v int")
+    log.append(first, 0)
+    log.append(second, 1)
+    log.append(second, 1)  # the same batch written again after a failure
+    assert log.written(spark, 1) and not log.written(spark, 2)
+    assert sorted(map(tuple, log.current(spark, ["k", "v"]).collect())) == [(1, 10), (2, 21)]
+    assert sorted(map(tuple, log.current(spark, ["k", "v"], upto=0).collect())) == [(1, 10), (2, 20)]
