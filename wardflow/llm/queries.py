@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.llm.decontamination import contamination
 from wardflow.llm.exact_duplicates import duplicate_classes
 from wardflow.llm.near_duplicates import near_duplicate_classes
+from wardflow.llm.packing import packed_pieces
+from wardflow.llm.quality import quality_scores
+from wardflow.llm.toxicity import toxicity_scores
 from wardflow.sources.tables import read_table
 
 
@@ -32,3 +37,38 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of each document under links of 90 % common three-word shingles."""
     return near_duplicate_classes(read_table(spark, data_dir, "documents"), shingle=3, percent=90)
+
+
+def _fold(parts: int) -> str:
+    return f"coalesce(crc32(cast(doc_id as string)) % {parts}, 0)"
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that a document is of good quality. Every fifth document, by checksum of its id, is never learned from."""
+    held_out = f"{_fold(5)} = 0"
+    found = quality_scores(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"), learns_from=f"not ({held_out})"
+    )
+    return found.select(
+        "doc_id", F.expr(held_out).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that a document is toxic, with its nearest examples. Folds as for quality."""
+    held_out = f"{_fold(5)} = 0"
+    found = toxicity_scores(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"), learns_from=f"not ({held_out})"
+    )
+    return found.select(
+        "doc_id", F.expr(held_out).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence"
+    )
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pieces of all documents in training sequences of 2048 tokens, with a checksum of each piece's ids."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = packed_pieces(read_table(spark, data_dir, "documents"), tokenizer)
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
