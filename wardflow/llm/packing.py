@@ -26,9 +26,9 @@ from wardflow.llm.exact_duplicates import named
 LENGTH = 2048
 END_ID = 1
 # Penalties in tokens of padding for ending a sequence after a document, a sentence, or within one.
-AFTER_DOCUMENT, AFTER_SENTENCE, WITHIN_SENTENCE = 0, 1, 4
+AFTER_DOCUMENT, AFTER_SENTENCE, WITHIN_SENTENCE = 0, 1, 2
 # Longest stretch of tokens without a possible cut.
-STRIDE = 32
+STRIDE = 16
 # Tokens cut at once.
 BLOCK = 1 << 20
 

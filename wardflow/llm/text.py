@@ -116,6 +116,7 @@ class Words:
     end: np.ndarray
     hash: np.ndarray
     first: np.ndarray  # one more entry than texts
+    folded: PrefixHash  # of the folded bytes, for hashes of parts of words
 
     def counts(self) -> np.ndarray:
         return np.diff(self.first)
@@ -132,8 +133,8 @@ def find_words(chunk: Chunk, classes: np.ndarray) -> Words:
     after[cuts - 1] = False
     start = np.flatnonzero(inside & ~before)
     end = np.flatnonzero(inside & ~after) + 1
-    hashes = PrefixHash(_BYTE_CODES[folded]).ranges(start, end) if len(start) else np.zeros(0, np.uint64)
-    return Words(start, end, hashes, np.searchsorted(start, chunk.offsets))
+    bytes_hash = PrefixHash(_BYTE_CODES[folded])
+    return Words(start, end, bytes_hash.ranges(start, end), np.searchsorted(start, chunk.offsets), bytes_hash)
 
 
 def grams(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:

@@ -1,6 +1,6 @@
 """Toxicity from the nearest labelled examples.
 
-Terms are the words whose document frequency differs most between toxic and
+Terms are the words and word beginnings whose document frequency differs most between toxic and
 clean labelled examples; their inverse document frequencies come from all
 documents. Each example is a TF-IDF vector over these terms in an inverted
 index cut into blocks, and each block keeps the largest weight of every term.
@@ -28,7 +28,11 @@ from wardflow.llm.text import ALNUM_WORDS, Chunk, chunks, find_words
 from wardflow.session import ensure_checkpoint_dir
 
 TRAINING_ROWS = 20_000
-TERMS = 256
+TERMS = 384
+# Besides whole words, their first so many bytes are terms, so that one stem counts in all its forms.
+BEGINNINGS = (4, 5, 6, 7)
+# A form that occurs at least so often is a further term each time, so that a vector tells one use from many.
+TIMES = (1, 2, 4)
 # A term's frequency must differ by so many standard errors, and it must occur in this share of the toxic examples.
 LEAST_Z, LEAST_SHARE = 6.0, 0.02
 NEIGHBOURS = 15
@@ -37,25 +41,71 @@ BLOCK = 64
 PRIOR_WEIGHT = 0.5
 
 
-def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each distinct word of each example, with the example's label."""
+def forms(chunk: Chunk, table: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Text and hash of every word and word beginning of a chunk, or of those that a table of 2**16 flags lets through."""
+    words = find_words(chunk, ALNUM_WORDS)
+    text = np.repeat(np.arange(chunk.rows), words.counts())
+    texts, hashes = [], []
+    for size in (0, *BEGINNINGS):
+        longer = np.flatnonzero(words.end - words.start > size) if size else slice(None)
+        start = words.start[longer]
+        form = words.folded.ranges(start, start + size) if size else words.hash
+        own = text[longer]
+        if table is not None:
+            maybe = table[(form >> np.uint64(48)).astype(np.int64)]
+            form, own = form[maybe], own[maybe]
+        texts.append(own)
+        hashes.append(form)
+    return np.concatenate(texts), np.concatenate(hashes)
+
+
+def _example_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For every term of the examples of a chunk: examples and toxic examples that hold it."""
     for batch in batches:
         label = np.asarray(batch.column("label"), dtype=float)
         for chunk in chunks(batch.column("text")):
-            words = find_words(chunk, ALNUM_WORDS)
-            found = [np.unique(np.sort(words.hash[a:b])) for a, b in zip(words.first[:-1], words.first[1:])]
-            rows = np.repeat(np.arange(chunk.first, chunk.first + chunk.rows), [len(f) for f in found])
-            yield pa.record_batch({"term": pa.array(np.concatenate(found).view(np.int64)), "label": pa.array(label[rows])})
+            text, form = forms(chunk)
+            order = np.lexsort((form, text))
+            text, form = text[order], form[order]
+            first = np.flatnonzero(np.append(True, (text[1:] != text[:-1]) | (form[1:] != form[:-1])))[: len(text)]
+            times, text, form = np.diff(np.append(first, len(form))), text[first], form[first]
+            for level, least in enumerate(TIMES):
+                held = np.unique(np.sort(form[times >= least]))
+                seen = np.searchsorted(held, form[times >= least])
+                yield pa.record_batch(
+                    {
+                        "form": pa.array(held.view(np.int64)),
+                        "level": pa.array(np.full(len(held), level, np.int32)),
+                        "seen": pa.array(np.bincount(seen, minlength=len(held)).astype(float)),
+                        "toxic": pa.array(np.bincount(seen, label[chunk.first + text[times >= least]], len(held))),
+                    }
+                )
 
 
-def term_counts(chunk: Chunk, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text, term (its place in the sorted `terms`) and times, for every term that occurs in a text of the chunk."""
-    words = find_words(chunk, ALNUM_WORDS)
-    place = np.minimum(np.searchsorted(terms, words.hash), len(terms) - 1)
-    at = np.flatnonzero(terms[place] == words.hash)
-    text = np.searchsorted(words.first, at, "right") - 1
-    pairs, times = np.unique(np.sort(text * len(terms) + place[at]), return_counts=True)
-    return pairs // len(terms), pairs % len(terms), times
+class Terms:
+    """The chosen terms: forms, and how often at least a text must hold them."""
+
+    def __init__(self, chosen: list[tuple[int, int]]):
+        pairs = sorted((form % (1 << 64), level) for form, level in chosen)
+        self.count = len(pairs)
+        self.forms = np.array(sorted({form for form, _ in pairs}), np.uint64)
+        place = {int(form): k for k, form in enumerate(self.forms)}
+        self.number = np.full((len(self.forms), len(TIMES)), -1)
+        for k, (form, level) in enumerate(pairs):
+            self.number[place[form], level] = k
+        self.table = np.zeros(1 << 16, bool)
+        self.table[(self.forms >> np.uint64(48)).astype(np.int64)] = True
+
+    def held(self, chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
+        """Text and term, in order of texts, for every term that a text of the chunk holds."""
+        text, form = forms(chunk, self.table)
+        place = np.minimum(np.searchsorted(self.forms, form), len(self.forms) - 1)
+        own = self.forms[place] == form
+        pairs, times = np.unique(np.sort(text[own] * len(self.forms) + place[own]), return_counts=True)
+        text, place = pairs // len(self.forms), pairs % len(self.forms)
+        numbers = np.where(times[:, None] >= np.array(TIMES), self.number[place], -1)
+        row, level = np.nonzero(numbers >= 0)
+        return text[row], numbers[row, level]
 
 
 class BlockMaxIndex:
@@ -115,38 +165,39 @@ def toxicity_scores(
     rate = F.col("toxic") / max(toxic, 1.0)
     error = F.sqrt(share * (1 - share) * (1 / max(toxic, 1.0) + 1 / max(total - toxic, 1.0)))
     chosen = (
-        examples.mapInArrow(_distinct_words, "term long, label double")
-        .groupBy("term")
-        .agg(F.count("label").alias("seen"), F.sum("label").alias("toxic"))
+        examples.mapInArrow(_example_terms, "form long, level int, seen double, toxic double")
+        .groupBy("form", "level")
+        .agg(F.sum("seen").alias("seen"), F.sum("toxic").alias("toxic"))
         .withColumn("z", (rate - (seen - F.col("toxic")) / max(total - toxic, 1.0)) / error)
         .where((F.col("z") >= LEAST_Z) & (rate >= LEAST_SHARE))
-        .orderBy(F.desc("z"), "term")
+        .orderBy(F.desc("z"), "form", "level")
         .limit(TERMS)
         .collect()
     )
-    terms = np.sort(np.array([r.term for r in chosen], np.int64).view(np.uint64))
     evidence = f"array<struct<doc_id:{kind},label:double,similarity:double>>"
-    if not len(terms):
+    if not chosen:
         prior = float(toxic / total) if total else 0.0
         return texts.select("doc_id", F.lit(prior).alias("score"), F.expr(f"cast(array() as {evidence})").alias("evidence"))
 
+    terms = Terms([(r.form, r.level) for r in chosen])
+
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, rows = np.zeros(len(terms), np.int64), 0
+        held, rows = np.zeros(terms.count, np.int64), 0
         for batch in batches:
             rows += batch.num_rows
             for chunk in chunks(batch.column("text")):
-                held += np.bincount(term_counts(chunk, terms)[1], minlength=len(terms))
-        yield pa.record_batch({"term": pa.array(np.arange(-1, len(terms))), "documents": pa.array(np.append(rows, held))})
+                held += np.bincount(terms.held(chunk)[1], minlength=terms.count)
+        yield pa.record_batch({"term": pa.array(np.arange(-1, terms.count)), "documents": pa.array(np.append(rows, held))})
 
     counted = texts.select("text").mapInArrow(frequencies, "term long, documents long").groupBy("term").agg(F.sum("documents").alias("n"))
     documents = {r.term: r.n for r in counted.collect()}
-    idf = np.log((1 + documents[-1]) / (1 + np.array([documents[t] for t in range(len(terms))]))) + 1
+    idf = np.log((1 + documents[-1]) / (1 + np.array([documents[t] for t in range(terms.count)]))) + 1
 
     def vectors(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Row, terms and unit weights of the texts that hold a term."""
         for chunk in chunks(column):
-            text, term, times = term_counts(chunk, terms)
-            weight = (1 + np.log(times)) * idf[term]
+            text, term = terms.held(chunk)
+            weight = idf[term]
             for own in np.split(np.arange(len(text)), np.flatnonzero(np.diff(text)) + 1):
                 if len(own):
                     yield chunk.first + int(text[own[0]]), term[own], weight[own] / np.linalg.norm(weight[own])
@@ -170,7 +221,7 @@ def toxicity_scores(
         np.repeat(np.arange(len(held)), [len(r.term) for r in held]),
         np.array([t for r in held for t in r.term], np.int64),
         np.array([w for r in held for w in r.weight]),
-        len(held), len(terms),
+        len(held), terms.count,
     )
     example_id, example_label = [r.doc_id for r in held], np.array([r.label for r in held])
     prior = float((toxic - example_label.sum()) / max(1, total - len(held)))
