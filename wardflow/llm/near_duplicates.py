@@ -285,3 +285,28 @@ def near_duplicate_classes(
     return classes.join(least, "component", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") == 0, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id")
     )
+
+
+def without_near_duplicates(
+    docs: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    shingle: int = SHINGLE,
+    percent: int = PERCENT,
+) -> DataFrame:
+    """The input's rows and columns with one row of each class: the one with the smallest id.
+
+    Every text without words is a class of its own; of rows that repeat id and text one stays.
+    """
+    row_id = named(id_column)
+    own = F.struct(row_id.isNull().alias("none"), row_id.alias("id"), F.xxhash64(named(text_column)).alias("text"))
+    rows = docs.select(F.struct(*[named(c) for c in docs.columns]).alias("row"), named(text_column).alias("text"), own.alias("own"))
+    classes = near_duplicate_classes(rows.select("own", "text"), "own", "text", shingle, percent)
+    kept = classes.where("doc_id <=> component_id").select(F.col("doc_id").alias("own")).distinct()
+    # `<=>`, as the id inside may be null.
+    return (
+        rows.select("row", "own")
+        .join(kept.withColumnRenamed("own", "kept"), F.col("own").eqNullSafe(F.col("kept")), "left_semi")
+        .dropDuplicates(["own"])
+        .select("row.*")
+    )

@@ -30,6 +30,7 @@ TRAINING_ROWS = 40_000
 FEATURES = 384
 RIDGE = 1e-3
 SEED = 7
+LEAST_SCORE = 0.3
 # Partitions the sample is summed in; each hands one matrix of FEATURES**2 numbers to the driver.
 SUMMED_PARTITIONS = 12
 
@@ -144,6 +145,16 @@ def _fit(sample: DataFrame) -> KernelScore | None:
     return model
 
 
+def _labelled(labels: DataFrame, id_column: str, label_column: str, learns_from: str, rows: int) -> DataFrame:
+    marked = labels.select(named(id_column).alias("doc_id"), named(label_column).cast("double").alias("label"))
+    return bounded_sample(marked.where("label is not null").where(learns_from), "doc_id", rows)
+
+
+def _sample(measured: DataFrame, marked: DataFrame) -> DataFrame:
+    calibrates = F.pmod(F.xxhash64(F.lit("calibrates"), "doc_id"), F.lit(4)) == 0
+    return measured.join(marked, "doc_id").select("statistics", "label", calibrates.alias("calibrates")).checkpoint()
+
+
 def quality_scores(
     docs: DataFrame,
     labels: DataFrame,
@@ -161,15 +172,35 @@ def quality_scores(
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(named(id_column).alias("doc_id"), named(text_column).alias("text"))
     measured = with_statistics(texts).checkpoint()
-    marked = labels.select(named(id_column).alias("doc_id"), named(label_column).cast("double").alias("label"))
-    marked = bounded_sample(marked.where("label is not null").where(learns_from), "doc_id", training_rows)
-    sample = (
-        measured.join(marked, "doc_id")
-        .withColumn("calibrates", F.pmod(F.xxhash64(F.lit("calibrates"), "doc_id"), F.lit(4)) == 0)
-        .select("statistics", "label", "calibrates")
-        .checkpoint()
-    )
-    return with_scores(measured, _fit(sample))
+    marked = _labelled(labels, id_column, label_column, learns_from, training_rows)
+    return with_scores(measured, _fit(_sample(measured, marked)))
+
+
+def without_poor_quality(
+    docs: DataFrame,
+    labels: DataFrame,
+    least: float = LEAST_SCORE,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    label_column: str = "quality",
+    training_rows: int = TRAINING_ROWS,
+) -> DataFrame:
+    """The rows and columns of `docs` whose score is at least `least`, learned from all labelled documents or a sample."""
+    ensure_checkpoint_dir(docs.sparkSession)
+    marked = _labelled(labels, id_column, label_column, "true", training_rows)
+    texts = docs.select(named(id_column).alias("doc_id"), named(text_column).alias("text"))
+    # At most about `training_rows` ids and labels, so they may be sent to every task.
+    model = _fit(_sample(with_statistics(texts.join(F.broadcast(marked.select("doc_id").distinct()), "doc_id", "left_semi")), marked))
+    if model is None:
+        return docs
+    place = docs.columns.index(text_column)
+
+    def good(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                yield batch.filter(pa.array(model.score(text_statistics(batch.column(place))) >= least))
+
+    return docs.mapInArrow(good, docs.schema)
 
 
 def with_statistics(texts: DataFrame) -> DataFrame:

@@ -18,7 +18,8 @@ CHUNK_BYTES = 2 << 20
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
-_BYTE_CODES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+# A random odd code per byte value.
+BYTE_CODES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 class _Powers:
@@ -133,7 +134,7 @@ def find_words(chunk: Chunk, classes: np.ndarray) -> Words:
     after[cuts - 1] = False
     start = np.flatnonzero(inside & ~before)
     end = np.flatnonzero(inside & ~after) + 1
-    bytes_hash = PrefixHash(_BYTE_CODES[folded])
+    bytes_hash = PrefixHash(BYTE_CODES[folded])
     return Words(start, end, bytes_hash.ranges(start, end), np.searchsorted(start, chunk.offsets), bytes_hash)
 
 
