@@ -8,12 +8,14 @@ set is indexed under its segments' hashes; `allocation` picks, for each band,
 the number and kind of segments with the least expected cost.
 
 Verification without all pairs. Of the sets that share a segment, only pairs
-with the smallest set b, the leader, are verified, exactly. That is enough for
-all sets linked with b. If x and y are linked but one of them is not linked
-with b, then x and y share a shingle outside b: otherwise b would hold their
-whole intersection and, being no larger than either, be as similar to both.
-So the sets around such a leader are indexed again by their shingles outside
-b, and the step repeats on those much smaller groups until none are left.
+with one of them, the leader b, are verified at first, exactly, and linked sets
+merge into components. That leaves pairs x, y in different components of which
+one, say x, is not linked with b. Let dx be the elements in which x differs from
+b. If x and y were linked, with at most e differences between them, dx and dy
+would have to share at least (|dx| + |dy| - e) / 2 elements, which is more than
+none. So the smaller of dx and dy shares one of its e / 2 + 1 rarest elements
+with the e + 1 rarest of the other. Rare elements bring few pairs together, and
+those are verified too.
 
 Equal sets are one node of the graph, so copies cost nothing. A text with
 fewer words than a shingle is one shingle; a text without words has no set and
@@ -196,18 +198,105 @@ def _chosen_sets(size: int, table: np.ndarray):
     return rows
 
 
-def _with_leaders(entries: DataFrame) -> DataFrame:
-    """Pairs `node`, `leader` for every entry `key`, `node`, `rank`: the leader has the least rank under the key.
+def _differing(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs `node`, `leader` with the shingles only one of them has, and whether they are linked."""
+    common = F.size("shingles") - F.size("added")
+    return (
+        pairs.join(sets, "node")
+        .join(sets.select(F.col("node").alias("leader"), F.col("shingles").alias("led")), "leader")
+        .withColumn("added", F.array_except("shingles", "led"))
+        .select(
+            "node",
+            "leader",
+            F.size("shingles").alias("n"),
+            F.concat("added", F.array_except("led", "shingles")).alias("differing"),
+            (100 * common >= percent * (F.size("shingles") + F.size("led") - common)).alias("linked"),
+        )
+    )
 
-    Keys whose sets are all linked with their former leader (`open` false) need no more pairs.
-    """
-    leaders = (
+
+# Cells of the fixed-size table that estimates how many sets around a leader differ from it in an element.
+_CELL_BITS = 20
+
+
+def _cells(leader: int, differing: np.ndarray) -> np.ndarray:
+    return mixed(differing ^ mixed(np.array([leader], np.int64).view(np.uint64)))
+
+
+def _cell_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(1 << _CELL_BITS, np.int64)
+    for batch in batches:
+        for leader, differing in zip(batch.column("leader").to_pylist(), batch.column("differing")):
+            cells = _cells(leader, np.asarray(differing.values).view(np.uint64)) >> np.uint64(64 - _CELL_BITS)
+            np.add.at(counts, cells.astype(np.int64), 1)
+    cell = np.flatnonzero(counts)
+    yield pa.record_batch({"cell": pa.array(cell), "n": pa.array(counts[cell])})
+
+
+def _rarest(percent: int, counts: np.ndarray):
+    """For every set around a leader, index entries of its e + 1 rarest differing elements; `few` marks the first e / 2 + 1."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, few = [], []
+            for leader, n, differing in zip(batch.column("leader").to_pylist(), batch.column("n").to_pylist(), batch.column("differing")):
+                key = _cells(leader, np.asarray(differing.values).view(np.uint64))
+                errors = n * (100 - percent) // percent
+                order = np.lexsort((key, counts[(key >> np.uint64(64 - _CELL_BITS)).astype(np.int64)]))[: errors + 1]
+                keys.append(key[order])
+                few.append(np.arange(len(order)) <= errors // 2)
+            times = np.array([len(k) for k in keys], np.int64)
+            at = pa.array(np.repeat(np.arange(batch.num_rows), times))
+            yield pa.record_batch(
+                {
+                    "key": pa.array(np.concatenate([*keys, np.zeros(0, np.uint64)]).view(np.int64)),
+                    "few": pa.array(np.concatenate([*few, np.zeros(0, bool)])),
+                    "node": batch.column("node").take(at),
+                    "part": batch.column("part").take(at),
+                    "open": batch.column("open").take(at),
+                    "size": pa.array(np.repeat([len(d.values) for d in batch.column("differing")], times).astype(np.int64)),
+                    "place": pa.array(np.concatenate([np.zeros(0, np.int64), *(np.arange(t) for t in times)])),
+                    "n": batch.column("n").take(at),
+                }
+            )
+
+    return rows
+
+
+def _remaining_pairs(verified: DataFrame, links: DataFrame, percent: int) -> DataFrame:
+    """Pairs that may be linked although they are not linked through a leader."""
+    parts = connected_components(links)
+    unfinished = verified.where("not linked").select("leader").distinct()
+    around = (
+        verified.join(unfinished, "leader", "left_semi")
+        .join(parts, "node", "left")
+        .select("leader", "node", "n", "differing", (~F.col("linked")).alias("open"), F.coalesce("component", "node").alias("part"))
+    )
+    counted = around.select("leader", "differing").mapInArrow(_cell_counts, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
+    cells, counts = counted.toPandas(), np.zeros(1 << _CELL_BITS, np.int64)
+    counts[cells["cell"].to_numpy(np.int64)] = cells["n"].to_numpy(np.int64)
+    entries = around.mapInArrow(
+        _rarest(percent, counts), "key long, few boolean, node long, part long, open boolean, size long, place long, n int"
+    ).checkpoint()
+    alive = (
         entries.groupBy("key")
-        .agg(F.min_by("node", "rank").alias("leader"), F.count(F.lit(1)).alias("sets"), F.max("open").alias("open"))
-        .where("sets > 1 and open")
-        .select("key", "leader")
+        .agg(F.min("part").alias("a"), F.max("part").alias("b"), F.max("open").alias("open"), F.max("few").alias("few"))
+        .where("a <> b and open and few")
+        .select("key")
     )
-    return entries.join(leaders, "key").where("node <> leader").select("node", "leader").distinct()
+    entries = entries.join(alive, "key", "left_semi")
+    small, large = entries.where("few").alias("s"), entries.alias("l")
+    # The rarest element that both share lies as early in either as the number of elements they may differ in
+    # allows, and the elements from there on must suffice for what they have to share.
+    errors = f"cast((s.n + l.n) * {100 - percent} / {100 + percent} as int)"
+    return small.join(
+        large,
+        F.expr(
+            f"""s.key = l.key and s.part <> l.part and (s.open or l.open) and s.size <= l.size
+            and 2 * s.place <= s.size - l.size + {errors} and 2 * l.place <= l.size - s.size + {errors}
+            and 2 * least(s.size - s.place, l.size - l.place) >= s.size + l.size - {errors}"""
+        ),
+    ).select(F.greatest("s.node", "l.node").alias("node"), F.least("s.node", "l.node").alias("leader")).distinct()
 
 
 def near_duplicate_classes(
@@ -228,59 +317,35 @@ def near_duplicate_classes(
         _indexed(shingle, percent), f"doc_id {kind}, n long, digest binary, head long, keys array<long>"
     ).checkpoint()
 
-    # Ranks order sets by size; equal sizes by a hash, the same under every key, so that a group shares few leaders.
     nodes = (
         found.where("n > 0")
         .groupBy("digest")
-        .agg(F.first("n").alias("n"), F.first("head").alias("head"), F.first("keys").alias("keys"))
+        .agg(F.first("head").alias("head"), F.first("keys").alias("keys"))
         .withColumn("node", F.monotonically_increasing_id())
-        .withColumn("rank", F.col("n") + F.pmod(F.xxhash64("digest"), F.lit(1 << 24)) / (1 << 24))
         .checkpoint()
     )
-    entries = nodes.select(F.explode("keys").alias("key"), "node", "rank", F.lit(True).alias("open"))
-    pairs = _with_leaders(entries).checkpoint()
+    entries = nodes.select(F.explode("keys").alias("key"), "node")
+    leaders = entries.groupBy("key").agg(F.min("node").alias("leader"), F.max("node").alias("last")).where("leader <> last")
+    pairs = entries.join(leaders, "key").where("node <> leader").select("node", "leader").distinct().checkpoint()
 
-    paired = pairs.select("node").union(pairs.select("leader")).distinct().join(nodes.select("node", "digest", "head", "rank"), "node").checkpoint()
+    paired = pairs.select("node").union(pairs.select("leader")).distinct().join(nodes.select("node", "digest", "head"), "node").checkpoint()
     sets = (
         texts.select("text")
         .mapInArrow(_chosen_sets(shingle, bit_table(paired, "head")), "digest binary, shingles array<long>")
         .groupBy("digest")
         .agg(F.first("shingles").alias("shingles"))
         .join(paired, "digest")
-        .select("node", "rank", "shingles")
+        .select("node", "shingles")
         .checkpoint()
     )
 
-    links = None
-    while not pairs.isEmpty():
-        beyond = F.array_except("shingles", "led")
-        common = F.size("shingles") - F.size("beyond")
-        verified = (
-            pairs.join(sets, "node")
-            .join(sets.select(F.col("node").alias("leader"), F.col("shingles").alias("led")), "leader")
-            .withColumn("beyond", beyond)
-            .select(
-                "node", "leader", "rank", "beyond",
-                (100 * common >= percent * (F.size("shingles") + F.size("led") - common)).alias("linked"),
-            )
-            .checkpoint()
-        )
-        own = verified.where("linked").select(F.col("node").alias("a"), F.col("leader").alias("b"))
-        links = own if links is None else links.union(own)
-        unfinished = verified.where("not linked").select("leader").distinct()
-        entries = (
-            verified.join(unfinished, "leader", "left_semi")
-            .select("leader", "node", "rank", (~F.col("linked")).alias("open"), F.explode("beyond").alias("shingle"))
-            .select(F.xxhash64("leader", "shingle").alias("key"), "node", "rank", "open")
-        )
-        pairs = _with_leaders(entries).checkpoint()
+    as_links = lambda v: v.where("linked").select(F.col("node").alias("a"), F.col("leader").alias("b"))
+    verified = _differing(pairs, sets, percent).checkpoint()
+    more = _differing(_remaining_pairs(verified, as_links(verified), percent), sets, percent).select("node", "leader", "linked")
+    links = as_links(verified).union(as_links(more))
 
     classes = found.select("doc_id", "n", "digest").join(nodes.select("digest", "node"), "digest", "left")
-    if links is not None:
-        classes = classes.join(connected_components(links), "node", "left")
-        classes = classes.withColumn("component", F.coalesce("component", "node"))
-    else:
-        classes = classes.withColumn("component", F.col("node"))
+    classes = classes.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = classes.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return classes.join(least, "component", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") == 0, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id")
