@@ -21,10 +21,10 @@ def bit_table(hashes: DataFrame, column: str) -> np.ndarray:
         hashes.select(slot.alias("slot"))
         .groupBy(F.shiftright("slot", 6).alias("word"))
         .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("bits"))
-        .toPandas()
+        .toArrow()
     )
     table = np.zeros(1 << (TABLE_BITS - 6), np.uint64)
-    table[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).view(np.uint64)
+    table[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
     return table
 
 

@@ -273,8 +273,8 @@ def _remaining_pairs(verified: DataFrame, links: DataFrame, percent: int) -> Dat
         .select("leader", "node", "n", "differing", (~F.col("linked")).alias("open"), F.coalesce("component", "node").alias("part"))
     )
     counted = around.select("leader", "differing").mapInArrow(_cell_counts, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
-    cells, counts = counted.toPandas(), np.zeros(1 << _CELL_BITS, np.int64)
-    counts[cells["cell"].to_numpy(np.int64)] = cells["n"].to_numpy(np.int64)
+    cells, counts = counted.toArrow(), np.zeros(1 << _CELL_BITS, np.int64)
+    counts[cells["cell"].to_numpy()] = cells["n"].to_numpy()
     entries = around.mapInArrow(
         _rarest(percent, counts), "key long, few boolean, node long, part long, open boolean, size long, place long, n int"
     ).checkpoint()
