@@ -266,7 +266,8 @@ def _rarest(percent: int, counts: np.ndarray):
 def _remaining_pairs(verified: DataFrame, links: DataFrame, percent: int) -> DataFrame:
     """Pairs that may be linked although they are not linked through a leader."""
     parts = connected_components(links)
-    unfinished = verified.where("not linked").select("leader").distinct()
+    # A leader with one other set has no pair left.
+    unfinished = verified.groupBy("leader").agg(F.count(F.lit(1)).alias("sets"), F.min("linked").alias("all")).where("sets > 1 and not all")
     around = (
         verified.join(unfinished, "leader", "left_semi")
         .join(parts, "node", "left")
