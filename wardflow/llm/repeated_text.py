@@ -6,13 +6,14 @@ phrase. Phrases overlap by SPAN - 1 bytes, so each window lies in exactly one
 phrase, and equal windows have equal triggers wherever they occur.
 
 Dictionary. Equal phrases are one dictionary entry. If an entry occurs twice,
-all its windows are repeated; if its trigger occurs once, none is. Only
-entries that share their trigger with another entry are opened: their windows,
-the dictionary's suffixes cut at SPAN bytes, are grouped by content. All
-repeated windows of a phrase hold its trigger, so they cover one range.
-
-Everything is counted by hash, combined in the map tasks, so a passage in a
-third of all documents is a handful of rows per task. Texts move once, to meet
+all its windows are repeated; if its trigger occurs once, none is. Where a
+trigger has several entries, their suffixes, cut at SPAN bytes, are put in
+order, and equal neighbours are repeats. All repeated windows of a phrase hold
+its trigger, so they cover one range.
+
+Counts are by hash and combined in the map tasks, so a passage in a third of
+all documents is a handful of rows per task. A trigger with very many entries
+is spread over tasks by the content of its windows. Texts move once, to meet
 their ranges. Null text is empty. Rows that repeat id and text are two
 occurrences, and both lose the passage.
 """
@@ -34,6 +35,8 @@ from wardflow.session import ensure_checkpoint_dir
 
 SPAN = 200
 GRAM = 64
+# Most entries of one trigger that a single task compares.
+TOGETHER = 4096
 
 
 @dataclass
@@ -81,67 +84,143 @@ def phrases(chunk: Chunk, span: int, gram: int) -> Phrases:
     )
 
 
-def _place_hash(row: np.ndarray, start: np.ndarray) -> np.ndarray:
-    return mixed(row.view(np.uint64) + mixed(start.astype(np.uint64) + np.uint64(1)))
-
-
 def _rows(span: int, gram: int, emit):
-    """An Arrow task that yields `emit(phrases, row, first byte of each text)` for every chunk."""
+    """An Arrow task that yields the columns `emit(chunk, phrases, row, start in the text)` for every chunk."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in batches:
             row = np.asarray(batch.column("row"))
             for chunk in chunks(batch.column("text"), 1 << 20):
                 found = phrases(chunk, span, gram)
-                own = row[chunk.first + found.text]
+                columns = emit(chunk, found, row[chunk.first + found.text], found.start - chunk.offsets[found.text], seen)
                 yield pa.record_batch(
-                    {
-                        k: pa.array(v.view(np.int64) if v.dtype == np.uint64 else v.astype(np.int64))
-                        for k, v in emit(found, own, found.start - chunk.offsets[found.text]).items()
-                    }
+                    {k: v if isinstance(v, pa.Array) else pa.array(v.view(np.int64)) for k, v in columns.items()}
                 )
 
     return rows
 
 
-def repeated_ranges(texts: DataFrame, span: int = SPAN, gram: int = GRAM) -> DataFrame:
-    """For rows `row`, `text`: the byte ranges `start`, `end` covered by strings of `span` bytes that start elsewhere too."""
-    triggers = texts.mapInArrow(_rows(span, gram, lambda p, row, start: {"trigger": p.trigger}), "trigger long")
-    shared = triggers.groupBy("trigger").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("trigger").checkpoint()
-    table = bit_table(shared, "trigger")
+# Entries compared at once by a task, besides those of one trigger.
+_ENTRIES = 1 << 13
+
+
+def _repeats_in_order(span: int):
+    """For entries in order of their triggers: the range of each that other entries of its trigger hold too."""
+
+    def compared(held: pa.Table) -> pa.RecordBatch:
+        texts = held.column("entry").combine_chunks().cast(pa.large_binary())
+        _, offsets, data = texts.buffers()
+        offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+        data, offsets = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+        windows = np.diff(offsets) - span + 1
+        entry = np.repeat(np.arange(len(windows)), windows)
+        step = np.arange(len(entry)) - np.repeat(np.cumsum(windows) - windows, windows)
+        at = offsets[entry] + step
+        trigger = np.asarray(held.column("trigger")).view(np.uint64)[entry]
+        suffix = PrefixHash(BYTE_CODES[data]).ranges(at, at + span) ^ mixed(trigger)
+        order = np.argsort(suffix)
+        same = suffix[order][1:] == suffix[order][:-1]
+        twice = np.zeros(len(entry), bool)
+        twice[order[1:][same]] = twice[order[:-1][same]] = True
+        entry, step = entry[twice], step[twice]
+        edge = np.append(True, entry[1:] != entry[:-1])
+        first, last = np.flatnonzero(edge[: len(entry)]), np.flatnonzero(np.append(edge[1:], True)[: len(entry)])
+        start = np.asarray(held.column("start"))[entry[first]]
+        return pa.record_batch(
+            {
+                "row": pa.array(np.asarray(held.column("row"))[entry[first]]),
+                "start": pa.array(start + step[first]),
+                "end": pa.array(start + step[last] + span),
+            }
+        )
 
-    def of_shared(p: Phrases, row: np.ndarray, start: np.ndarray) -> dict[str, np.ndarray]:
-        k = passes(table, p.trigger)
-        return {"trigger": p.trigger[k], "content": p.content[k], "row": row[k], "start": start[k], "windows": p.windows[k]}
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, count = [], 0
+        for batch in batches:
+            for first in range(0, batch.num_rows, _ENTRIES):
+                held.append(batch.slice(first, _ENTRIES))
+                count += held[-1].num_rows
+                if count < _ENTRIES:
+                    continue
+                table = pa.Table.from_batches(held)
+                trigger = np.asarray(table.column("trigger"))
+                # The last trigger may go on in the next rows.
+                cut = int(np.searchsorted(trigger, trigger[-1]))
+                if cut:
+                    yield compared(table.slice(0, cut))
+                held, count = table.slice(cut).to_batches(), count - cut
+        if count:
+            yield compared(pa.Table.from_batches(held))
+
+    return rows
 
-    found = (
-        texts.mapInArrow(_rows(span, gram, of_shared), "trigger long, content long, row long, start long, windows long")
-        .join(shared, "trigger")
+
+def repeated_ranges(texts: DataFrame, span: int = SPAN, gram: int = GRAM, together: int = TOGETHER) -> DataFrame:
+    """For rows `row`, `text`: the byte ranges `start`, `end` covered by strings of `span` bytes that start elsewhere too."""
+    parsed = lambda emit, schema: texts.mapInArrow(_rows(span, gram, emit), schema)
+    content_of = lambda p: mixed(p.content + p.trigger)
+
+    triggers = (
+        parsed(lambda chunk, p, row, start, seen: {"trigger": p.trigger, "content": content_of(p)}, "trigger long, content long")
+        .groupBy("trigger")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("content").alias("least"), F.max("content").alias("most"))
+        .where("n > 1")
+        .select("trigger", (F.col("least") != F.col("most")).alias("several"))
         .checkpoint()
     )
+    shared, several = bit_table(triggers, "trigger"), bit_table(triggers.where("several"), "trigger")
+
+    def entries_of_several(chunk, p, row, start, seen):
+        k = passes(several, p.trigger)
+        return {"trigger": p.trigger[k], "content": content_of(p)[k]}
+
     entries = (
-        found.groupBy("trigger", "content")
-        .agg(F.count(F.lit(1)).alias("n"), F.min_by("start", "row").alias("start"), F.min("row").alias("row"))
+        parsed(entries_of_several, "trigger long, content long")
+        .groupBy("trigger", "content")
+        .agg(F.count(F.lit(1)).alias("n"))
         .checkpoint()
     )
-    whole = found.join(entries.where("n > 1").select("trigger", "content"), ["trigger", "content"]).select(
-        "row", "start", (F.col("start") + F.col("windows") + span - 1).alias("end")
+    repeated = entries.where("n > 1").select(F.col("content").alias("key"))
+    known = bit_table(repeated, "key")
+    crowded = bit_table(entries.groupBy("trigger").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > together), "trigger")
+
+    # Phrases that are repeated as a whole: by their trigger if it has one entry, else by their content.
+    def whole_phrases(chunk, p, row, start, seen):
+        by_content = passes(several, p.trigger)
+        key = np.where(by_content, content_of(p), p.trigger)
+        k = np.where(by_content, passes(known, key), passes(shared, key))
+        return {"key": key[k], "row": row[k], "start": start[k], "end": (start + p.windows + span - 1)[k]}
+
+    whole = parsed(whole_phrases, "key long, row long, start long, end long").join(
+        triggers.where("not several").select(F.col("trigger").alias("key")).union(repeated), "key", "left_semi"
     )
 
-    # Entries that share a trigger, each at one of its places.
-    mixed_triggers = entries.groupBy("trigger").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("trigger")
-    opened = entries.join(mixed_triggers, "trigger", "left_semi").select("row", "start")
+    # Each entry of the other triggers, once per task.
+    def opened(p: Phrases, seen: set[int], many: bool) -> np.ndarray:
+        k = np.flatnonzero(passes(several, p.trigger) & (passes(crowded, p.trigger) == many))
+        often = passes(known, content_of(p)[k])
+        new = [not o or not (c in seen or seen.add(c)) for o, c in zip(often.tolist(), content_of(p)[k].tolist())]
+        return k[np.array(new, bool)]
 
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            value = _place_hash(np.asarray(batch.column("row")), np.asarray(batch.column("start")))
-            yield pa.record_batch({"place": pa.array(value.view(np.int64))})
+    def entry_texts(chunk, p, row, start, seen):
+        k, data = opened(p, seen, many=False), chunk.data.tobytes()
+        ends = p.start[k] + p.windows[k] + span - 1
+        texts = [data[a:b] for a, b in zip(p.start[k].tolist(), ends.tolist())]
+        return {"trigger": p.trigger[k], "row": row[k], "start": start[k], "entry": pa.array(texts, pa.binary())}
 
-    places = bit_table(opened.mapInArrow(hashed, "place long"), "place")
+    parts = (
+        parsed(entry_texts, "trigger long, row long, start long, entry binary")
+        .repartition(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), "trigger")
+        .sortWithinPartitions("trigger")
+        .mapInArrow(_repeats_in_order(span), "row long, start long, end long")
+    )
+    ranges = whole.select("row", "start", "end").union(parts)
+    if not crowded.any():
+        return ranges
 
-    def windows_of_opened(p: Phrases, row: np.ndarray, start: np.ndarray) -> dict[str, np.ndarray]:
-        k = np.flatnonzero(passes(table, p.trigger))
-        k = k[passes(places, _place_hash(row[k], start[k]))]
+    def entry_windows(chunk, p, row, start, seen):
+        k = opened(p, seen, many=True)
         times = p.windows[k]
         step = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
         at = np.repeat(p.start[k], times) + step
@@ -153,17 +232,14 @@ def repeated_ranges(texts: DataFrame, span: int = SPAN, gram: int = GRAM) -> Dat
             "step": step,
         }
 
-    opened_windows = texts.mapInArrow(
-        _rows(span, gram, windows_of_opened), "trigger long, window long, row long, phrase long, step long"
-    )
-    twice = opened_windows.groupBy("trigger", "window").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("trigger", "window")
-    parts = (
-        opened_windows.join(twice, ["trigger", "window"])
+    windows = parsed(entry_windows, "trigger long, window long, row long, phrase long, step long")
+    twice = windows.groupBy("trigger", "window").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("trigger", "window")
+    return ranges.union(
+        windows.join(twice, ["trigger", "window"])
         .groupBy("row", "phrase")
         .agg(F.min("step").alias("first"), F.max("step").alias("last"))
         .select("row", (F.col("phrase") + F.col("first")).alias("start"), (F.col("phrase") + F.col("last") + span).alias("end"))
     )
-    return whole.union(parts)
 
 
 def without_repeats(
