@@ -13,6 +13,7 @@ dropped and no shuffle takes place; a task holds one block of documents at a tim
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections import deque
 from collections.abc import Iterator
 
@@ -49,11 +50,12 @@ def cut_candidates(total: int, documents: np.ndarray, sentences: np.ndarray) ->
 
 
 def best_cuts(at: np.ndarray, penalty: np.ndarray, length: int) -> list[int]:
-    """Ends of the sequences that minimise padding plus penalties; the last is the last candidate."""
+    """Ends of the sequences that minimise padding plus penalties. The last sequence, which ends at the
+    last candidate, is a rest that is not padded."""
     positions, penalties = [0, *at.tolist()], [0, *penalty.tolist()]
     back = [0] * len(positions)
     queue: deque[tuple[int, int]] = deque([(0, 0)])  # (cost so far + position, index), least first
-    first = 0
+    spent = [0] * len(positions)
     for j in range(1, len(positions)):
         here = positions[j]
         while positions[queue[0][1]] < here - length:
@@ -64,7 +66,10 @@ def best_cuts(at: np.ndarray, penalty: np.ndarray, length: int) -> list[int]:
         while queue and queue[-1][0] >= value:
             queue.pop()
         queue.append((value, j))
+        spent[j] = value - here
     cuts, j = [], len(positions) - 1
+    reach = bisect_left(positions, positions[j] - length)
+    back[j] = min(range(reach, j), key=spent.__getitem__, default=0)
     while j:
         cuts.append(positions[j])
         j = back[j]

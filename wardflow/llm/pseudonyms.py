@@ -172,10 +172,10 @@ KINDS: list[tuple[str, str, Callable[[Feistel, str, bool], str | None]]] = [
     ("token", r"(?<![0-9A-Za-z])(?:(?=[0-9a-f]*[a-f])(?=[0-9a-f]*[0-9])[0-9a-f]{32,64}|(?=[0-9A-F]*[A-F])(?=[0-9A-F]*[0-9])[0-9A-F]{32,64})(?![0-9A-Za-z])", _token),
     ("account", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", _account),
     ("phone", r"\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)|[0-9]{1,4})(?:[ .-]?[0-9]{2,4}){2,4}(?![0-9])|\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}(?![0-9])", _phone),
-    ("date", r"(?<![0-9./-])(?:[0-9]{4}([./-])[0-9]{2}\1[0-9]{2}|[0-9]{2}([./-])[0-9]{2}\2[0-9]{4})(?![0-9]|[./-][0-9])", _date),
+    ("date", r"(?<![0-9./-])(?:[0-9]{4}(?P<a>[./-])[0-9]{2}(?P=a)[0-9]{2}|[0-9]{2}(?P<b>[./-])[0-9]{2}(?P=b)[0-9]{4})(?![0-9]|[./-][0-9])", _date),
     ("social", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9]|-[0-9])", _social),
     ("address", r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9]|\.[0-9])", _address),
-    ("card", r"(?<![0-9])(?:[0-9]{4}([ -]))(?:[0-9]{4}\3){2}[0-9]{4}(?![0-9])|(?<![0-9])[0-9]{13,19}(?![0-9])", _card),
+    ("card", r"(?<![0-9])[0-9]{4}(?P<c>[ -])(?:[0-9]{4}(?P=c)){2}[0-9]{4}(?![0-9])|(?<![0-9])[0-9]{13,19}(?![0-9])", _card),
 ]
 _PLACES = re.compile(r"[0-9@]")
 _PATTERN = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern, _ in KINDS))
@@ -188,7 +188,7 @@ def pseudonymised(text: str | None, feistel: Feistel, back: bool = False) -> tup
         return text, []
     out, found, done, size = [], [], 0, 0
     for match in _PATTERN.finditer(text):
-        kind = match.lastgroup or next(k for k, v in match.groupdict().items() if v is not None)
+        kind = match.lastgroup
         new = _PSEUDONYM[kind](feistel, match[0], back)
         if new is None:
             continue
