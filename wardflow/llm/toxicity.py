@@ -36,7 +36,7 @@ TIMES = (1, 2, 4)
 # A term's frequency must differ by so many standard errors, and it must occur in this share of the toxic examples.
 LEAST_Z, LEAST_SHARE = 6.0, 0.02
 NEIGHBOURS = 15
-BLOCK = 64
+BLOCK = 128
 # Weight of the share of toxic examples among those without a term, in units of one neighbour's similarity.
 PRIOR_WEIGHT = 0.5
 
@@ -109,32 +109,31 @@ class Terms:
 
 
 class BlockMaxIndex:
-    """Inverted index of unit vectors with the largest weight per block and term."""
+    """Inverted index of unit vectors, cut into blocks of examples, with the largest weight per block and term."""
 
     def __init__(self, example: np.ndarray, term: np.ndarray, weight: np.ndarray, count: int, terms: int):
-        order = np.lexsort((example, term))
-        self.example, self.weight = example[order], weight[order]
-        self.first = np.searchsorted(term[order], np.arange(terms + 1))
-        self.count, blocks = count, -(-count // BLOCK)
-        self.block_max = np.zeros((terms, blocks))
-        np.maximum.at(self.block_max, (term, example // BLOCK), weight)
+        blocks = max(1, -(-count // BLOCK))
+        # Per block and term, the weights of the block's examples.
+        self.postings = np.zeros((blocks, terms, BLOCK), np.float32)
+        self.postings[example // BLOCK, term, example % BLOCK] = weight
+        self.block_max = np.ascontiguousarray(self.postings.max(axis=2).T)
 
     def nearest(self, term: np.ndarray, weight: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The k examples of largest cosine above 0 and the cosines; equal cosines by the example's number."""
+        weight = weight.astype(np.float32)
         reach = weight @ self.block_max[term]
-        best, cosine = np.zeros(0, np.int64), np.zeros(0)
-        postings = [slice(self.first[t], self.first[t + 1]) for t in term]
+        best, cosine, least = np.zeros(0, np.int64), np.zeros(0, np.float32), np.float32(0)
         for block in np.argsort(-reach, kind="stable"):
-            if reach[block] <= 0 or (len(best) == k and reach[block] < cosine[-1] - 1e-12):
+            if reach[block] <= 0 or reach[block] < least - 1e-5:
                 break
-            sums = np.zeros(BLOCK)
-            for own, w in zip(postings, weight):
-                a, b = own.start + np.searchsorted(self.example[own], (block * BLOCK, (block + 1) * BLOCK))
-                sums[self.example[a:b] - block * BLOCK] += w * self.weight[a:b]
-            hit = np.flatnonzero(sums > 0)
+            sums = np.round(weight @ self.postings[block, term], 5)
+            hit = np.flatnonzero((sums > 0) & (sums >= least))
+            if not len(hit):
+                continue
             best, cosine = np.append(best, hit + block * BLOCK), np.append(cosine, sums[hit])
-            order = np.lexsort((best, -np.round(cosine, 12)))[:k]
+            order = np.lexsort((best, -cosine))[:k]
             best, cosine = best[order], cosine[order]
+            least = cosine[-1] if len(best) == k else least
         return best, cosine
 
 
@@ -216,7 +215,8 @@ def toxicity_scores(
 
     # A few terms for each of a bounded number of examples.
     held = examples.mapInArrow(as_vectors, f"doc_id {kind}, label double, term array<long>, weight array<double>").collect()
-    held.sort(key=lambda r: (str(r.doc_id), r.term, r.label))
+    # Examples with like terms share blocks, which keeps the bounds of the blocks tight.
+    held.sort(key=lambda r: (r.term, r.weight, r.label, str(r.doc_id)))
     index = BlockMaxIndex(
         np.repeat(np.arange(len(held)), [len(r.term) for r in held]),
         np.array([t for r in held for t in r.term], np.int64),
@@ -233,7 +233,7 @@ def toxicity_scores(
                 best, cosine = index.nearest(term, weight, NEIGHBOURS)
                 score[row] = (cosine @ example_label[best] + PRIOR_WEIGHT * prior) / (cosine.sum() + PRIOR_WEIGHT)
                 near[row] = [
-                    {"doc_id": example_id[b], "label": example_label[b], "similarity": c} for b, c in zip(best, cosine)
+                    {"doc_id": example_id[b], "label": example_label[b], "similarity": float(c)} for b, c in zip(best, cosine)
                 ]
             out = pa.list_(pa.struct([("doc_id", batch.schema.field("doc_id").type), ("label", pa.float64()), ("similarity", pa.float64())]))
             yield pa.record_batch({"doc_id": batch.column("doc_id"), "score": pa.array(score), "evidence": pa.array(near, out)})
