@@ -94,3 +94,10 @@ def test_chart_number_matches_plain_rule_on_generated_texts(spark):
 
     for _ in range(5):
         check()
+
+
+def test_line_breaks_and_signs(spark):
+    row = spark.createDataFrame([("88\n", "-5", "5\n", "-7.0")], "a string, b string, c string, d string").select(
+        chart_number("a"), integer_key("b"), integer_key("c"), integer_key("d")
+    ).first()
+    assert tuple(row) == (None, -5, None, -7)

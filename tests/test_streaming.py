@@ -10,6 +10,7 @@ from support import assert_same, normalized, sql
 
 from wardflow import presets
 from wardflow.operators import reshape
+from wardflow.sources.tables import read_table
 from wardflow.streaming import export_stream, observation_streams, wide_increments
 
 CUTS = ("2026-02-15", "2026-04-15")
@@ -155,3 +156,20 @@ def test_update_log_replayed_batch_gives_one_row_per_key(spark):
     assert log.written(spark, 1) and not log.written(spark, 2)
     assert sorted(map(tuple, log.current(spark, ["k", "v"]).collect())) == [(1, 10), (2, 21)]
     assert sorted(map(tuple, log.current(spark, ["k", "v"], upto=0).collect())) == [(1, 10), (2, 20)]
+
+
+def test_records_loaded_out_of_order_all_count(spark, sf001, tmp_path):
+    """One file per batch, newest records first: nothing is too late."""
+    records = read_table(spark, sf001, "observations")
+    days = [F.pmod("obs_id", F.lit(3)) == k for k in range(3)]
+    landing = str(tmp_path / "landing")
+    newest_first = records.orderBy(F.desc("loaded_at")).coalesce(1)
+    for day in days:
+        newest_first.filter(day).write.mode("append").parquet(landing)
+    stream = observation_streams.record_stream(spark, landing, records.schema, max_files_per_trigger=1)
+    query = (
+        stream.writeStream.format("parquet").option("path", str(tmp_path / "out"))
+        .option("checkpointLocation", str(tmp_path / "state")).trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    assert spark.read.parquet(str(tmp_path / "out")).count() == records.select("obs_id").distinct().count()

@@ -10,10 +10,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal number: optional sign, digits, optional fraction, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?\z"
 
 # An integer key, optionally written with a '.0' fraction (as exports of floats do).
-INTEGER_KEY_PATTERN = r"^[0-9]+(\.0)?$"
+INTEGER_KEY_PATTERN = r"^-?[0-9]+(\.0)?\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -46,7 +46,7 @@ def is_chart_number(c: str | Column) -> Column:
 def integer_key(c: str | Column) -> Column:
     """A key written as an integer, with or without '.0', as a bigint; else null."""
     text = _col(c)
-    whole = F.regexp_replace(text, r"\.0$", "")
+    whole = F.regexp_replace(text, r"\.0\z", "")
     return F.when(text.rlike(INTEGER_KEY_PATTERN), whole.try_cast("bigint"))
 
 

@@ -1,9 +1,8 @@
 """Streaming jobs over observation records as they land.
 
-The source is a folder that receives Parquet files of observation records
-in load order. Each record (obs_id) counts once: copies of a record are
-identical, loaded_at included, so de-duplication keeps obs_id state only
-until the watermark on loaded_at has passed them. Progress and state live in
+The source is a folder that receives Parquet files of observation records,
+in any order. Each record (obs_id) counts once, however late it or a copy of
+it arrives: the ids seen are kept as state, on disk (RocksDB). Progress and state live in
 the checkpoint folder, so a restarted query neither loses nor recounts records.
 """
 
@@ -21,18 +20,11 @@ from wardflow.streaming.state_tables import UpdateLog
 K = presets.KEY
 VITAL_NAME = "nursingchartcelltypevalname"
 
-# How far behind the newest loaded record a copy may still arrive. Record
-# ids are kept in state this long; records loaded further behind the newest
-# one would be dropped as late, so the source must land files in load order
-# (copies share loaded_at, so they always fall within the delay).
-DEFAULT_DEDUPE_DELAY = "2 days"
-
 
 def record_stream(
     spark: SparkSession,
     source_dir: str,
     schema: StructType,
-    dedupe_delay: str = DEFAULT_DEDUPE_DELAY,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Distinct observation records from a landing folder, in arrival order."""
@@ -40,7 +32,7 @@ def record_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     records = reader.parquet(source_dir)
-    return records.withWatermark("loaded_at", dedupe_delay).dropDuplicatesWithinWatermark([presets.RECORD_ID])
+    return records.dropDuplicates([presets.RECORD_ID])
 
 
 def _run(query_df: DataFrame, log: UpdateLog, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
@@ -69,9 +61,8 @@ def start_vital_means(
     checkpoint_dir: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
-    dedupe_delay: str = DEFAULT_DEDUPE_DELAY,
 ) -> StreamingQuery:
-    records = record_stream(spark, source_dir, schema, dedupe_delay, max_files_per_trigger)
+    records = record_stream(spark, source_dir, schema, max_files_per_trigger)
     return _run(vital_means_query(records), UpdateLog(table_dir, (K, "vital")), checkpoint_dir, available_now)
 
 
@@ -108,9 +99,8 @@ def start_load_counts(
     checkpoint_dir: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
-    dedupe_delay: str = DEFAULT_DEDUPE_DELAY,
 ) -> StreamingQuery:
-    records = record_stream(spark, source_dir, schema, dedupe_delay, max_files_per_trigger)
+    records = record_stream(spark, source_dir, schema, max_files_per_trigger)
     return _run(load_counts_query(records), UpdateLog(table_dir, ("load_date", "kind")), checkpoint_dir, available_now)
 
 
