@@ -68,10 +68,13 @@ def test_nearest_examples_are_exact():
     dense = np.where(random.random((500, 12)) < 0.3, random.random((500, 12)), 0)
     example, term = np.nonzero(dense)
     index = BlockMaxIndex(example, term, dense[example, term], 500, 12)
-    for _ in range(50):
-        own = np.sort(random.choice(12, 4, replace=False))
-        weight = random.random(4)
-        cosine = dense[:, own] @ weight
-        best, value = index.nearest(own, weight, 15)
-        assert np.allclose(value, np.sort(cosine)[::-1][: len(best)], atol=1e-5) and len(best) == min(15, (cosine > 0).sum())
-        assert np.allclose(value, cosine[best], atol=1e-5)
+    vectors = np.where(random.random((50, 12)) < 0.3, random.random((50, 12)), 0)
+    vectors[7] = 0
+    exact = vectors @ dense.T
+    best, value = index.nearest(vectors, 15)
+    assert np.allclose(value, -np.sort(-exact, axis=1)[:, :15], atol=2e-5)
+    for row in range(50):
+        near = value[row] > 0
+        assert near.sum() == min(15, (exact[row] > 5e-6).sum())
+        assert len(set(best[row][near])) == near.sum()
+        assert np.allclose(value[row][near], exact[row][best[row][near]], atol=1e-5)

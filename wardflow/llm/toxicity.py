@@ -4,9 +4,9 @@ Terms are the words and word beginnings whose document frequency differs most be
 clean labelled examples; their inverse document frequencies come from all
 documents. Each example is a TF-IDF vector over these terms in an inverted
 index cut into blocks, and each block keeps the largest weight of every term.
-A document visits blocks in the order of the cosine they could reach at most
-and stops when none can beat its nearest examples so far, so the neighbours
-are exact. Similarity-weighted votes, drawn towards the share of toxic
+A document visits only blocks that could beat its nearest examples so far, by
+the largest cosine that the block's weights allow, so the neighbours are exact.
+The documents of a chunk visit a block together, as one matrix product. Similarity-weighted votes, drawn towards the share of toxic
 examples without any term, give the score; the neighbours are its evidence.
 
 Null and empty texts, and texts without any term, get that share as score.
@@ -36,7 +36,7 @@ TIMES = (1, 2, 4)
 # A term's frequency must differ by so many standard errors, and it must occur in this share of the toxic examples.
 LEAST_Z, LEAST_SHARE = 6.0, 0.02
 NEIGHBOURS = 15
-BLOCK = 128
+BLOCK = 256
 # Weight of the share of toxic examples among those without a term, in units of one neighbour's similarity.
 PRIOR_WEIGHT = 0.5
 
@@ -118,23 +118,25 @@ class BlockMaxIndex:
         self.postings[example // BLOCK, term, example % BLOCK] = weight
         self.block_max = np.ascontiguousarray(self.postings.max(axis=2).T)
 
-    def nearest(self, term: np.ndarray, weight: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The k examples of largest cosine above 0 and the cosines; equal cosines by the example's number."""
-        weight = weight.astype(np.float32)
-        reach = weight @ self.block_max[term]
-        best, cosine, least = np.zeros(0, np.int64), np.zeros(0, np.float32), np.float32(0)
-        for block in np.argsort(-reach, kind="stable"):
-            if reach[block] <= 0 or reach[block] < least - 1e-5:
-                break
-            sums = np.round(weight @ self.postings[block, term], 5)
-            hit = np.flatnonzero((sums > 0) & (sums >= least))
-            if not len(hit):
+    def nearest(self, vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each row of `vectors`, the k examples of largest cosine and the cosines, largest first.
+
+        Equal cosines are ordered by the example's number. A cosine of 0 stands for no example.
+        """
+        vectors = vectors.astype(np.float32)
+        reach = vectors @ self.block_max
+        # Cosine to five places and, below it, the example's number counted down: one integer that orders both.
+        best = np.zeros((len(vectors), k), np.int64)
+        for block in np.argsort(-reach.sum(axis=0), kind="stable"):
+            rows = np.flatnonzero((reach[:, block] > 0) & (reach[:, block] * 1e5 + 1 >= best[:, 0] >> 32))
+            if not len(rows):
                 continue
-            best, cosine = np.append(best, hit + block * BLOCK), np.append(cosine, sums[hit])
-            order = np.lexsort((best, -cosine))[:k]
-            best, cosine = best[order], cosine[order]
-            least = cosine[-1] if len(best) == k else least
-        return best, cosine
+            cosine = np.rint(vectors[rows] @ self.postings[block] * 1e5).astype(np.int64)
+            ranked = (cosine << 32) + ((1 << 32) - 1 - block * BLOCK - np.arange(BLOCK))
+            # The smallest of the k best comes first.
+            best[rows] = np.partition(np.concatenate([best[rows], ranked], axis=1), BLOCK, axis=1)[:, BLOCK:]
+        best = -np.sort(-best, axis=1)
+        return (1 << 32) - 1 - (best & 0xFFFFFFFF), (best >> 32) / 1e5
 
 
 def toxicity_scores(
@@ -167,7 +169,8 @@ def toxicity_scores(
         examples.mapInArrow(_example_terms, "form long, level int, seen double, toxic double")
         .groupBy("form", "level")
         .agg(F.sum("seen").alias("seen"), F.sum("toxic").alias("toxic"))
-        .withColumn("z", (rate - (seen - F.col("toxic")) / max(total - toxic, 1.0)) / error)
+        # A term of all examples has no standard error and tells nothing.
+        .withColumn("z", F.try_divide(rate - (seen - F.col("toxic")) / max(total - toxic, 1.0), error))
         .where((F.col("z") >= LEAST_Z) & (rate >= LEAST_SHARE))
         .orderBy(F.desc("z"), "form", "level")
         .limit(TERMS)
@@ -192,29 +195,29 @@ def toxicity_scores(
     documents = {r.term: r.n for r in counted.collect()}
     idf = np.log((1 + documents[-1]) / (1 + np.array([documents[t] for t in range(terms.count)]))) + 1
 
-    def vectors(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Row, terms and unit weights of the texts that hold a term."""
-        for chunk in chunks(column):
-            text, term = terms.held(chunk)
-            weight = idf[term]
-            for own in np.split(np.arange(len(text)), np.flatnonzero(np.diff(text)) + 1):
-                if len(own):
-                    yield chunk.first + int(text[own[0]]), term[own], weight[own] / np.linalg.norm(weight[own])
+    def weighted(chunk: Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Text, term and weight of the unit vectors of a chunk, in order of texts."""
+        text, term = terms.held(chunk)
+        length = np.sqrt(np.bincount(text, idf[term] ** 2, chunk.rows))
+        return text, term, idf[term] / length[text]
 
     def as_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, term, weight in vectors(batch.column("text")):
+            for chunk in chunks(batch.column("text")):
+                text, term, weight = weighted(chunk)
+                ends = pa.array(np.searchsorted(text, np.arange(chunk.rows + 1)).astype(np.int32))
                 yield pa.record_batch(
                     {
-                        "doc_id": batch.column("doc_id").slice(row, 1),
-                        "label": batch.column("label").slice(row, 1),
-                        "term": pa.array([term.tolist()], pa.list_(pa.int64())),
-                        "weight": pa.array([weight.tolist()], pa.list_(pa.float64())),
+                        "doc_id": batch.column("doc_id").slice(chunk.first, chunk.rows),
+                        "label": batch.column("label").slice(chunk.first, chunk.rows),
+                        "term": pa.ListArray.from_arrays(ends, pa.array(term.astype(np.int64))),
+                        "weight": pa.ListArray.from_arrays(ends, pa.array(weight)),
                     }
                 )
 
     # A few terms for each of a bounded number of examples.
-    held = examples.mapInArrow(as_vectors, f"doc_id {kind}, label double, term array<long>, weight array<double>").collect()
+    held = examples.mapInArrow(as_vectors, f"doc_id {kind}, label double, term array<long>, weight array<double>")
+    held = held.where("size(term) > 0").collect()
     # Examples with like terms share blocks, which keeps the bounds of the blocks tight.
     held.sort(key=lambda r: (r.term, r.weight, r.label, str(r.doc_id)))
     index = BlockMaxIndex(
@@ -223,19 +226,32 @@ def toxicity_scores(
         np.array([w for r in held for w in r.weight]),
         len(held), terms.count,
     )
-    example_id, example_label = [r.doc_id for r in held], np.array([r.label for r in held])
+    example_label = np.array([r.label for r in held])
+    example_id = [r.doc_id for r in held]
     prior = float((toxic - example_label.sum()) / max(1, total - len(held)))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            score, near = np.full(batch.num_rows, prior), [[] for _ in range(batch.num_rows)]
-            for row, term, weight in vectors(batch.column("text")):
-                best, cosine = index.nearest(term, weight, NEIGHBOURS)
-                score[row] = (cosine @ example_label[best] + PRIOR_WEIGHT * prior) / (cosine.sum() + PRIOR_WEIGHT)
-                near[row] = [
-                    {"doc_id": example_id[b], "label": example_label[b], "similarity": float(c)} for b, c in zip(best, cosine)
-                ]
-            out = pa.list_(pa.struct([("doc_id", batch.schema.field("doc_id").type), ("label", pa.float64()), ("similarity", pa.float64())]))
-            yield pa.record_batch({"doc_id": batch.column("doc_id"), "score": pa.array(score), "evidence": pa.array(near, out)})
+            ids = pa.array(example_id, batch.schema.field("doc_id").type)
+            for chunk in chunks(batch.column("text")):
+                text, term, weight = weighted(chunk)
+                vectors = np.zeros((chunk.rows, terms.count), np.float32)
+                vectors[text, term] = weight
+                best, cosine = index.nearest(vectors, NEIGHBOURS)
+                near = cosine > 0
+                best = np.where(near, best, 0)
+                votes = (cosine * example_label[best]).sum(axis=1)
+                evidence = pa.StructArray.from_arrays(
+                    [ids.take(pa.array(best[near])), pa.array(example_label[best[near]]), pa.array(cosine[near])],
+                    ["doc_id", "label", "similarity"],
+                )
+                ends = np.append(0, np.cumsum(near.sum(axis=1))).astype(np.int32)
+                yield pa.record_batch(
+                    {
+                        "doc_id": batch.column("doc_id").slice(chunk.first, chunk.rows),
+                        "score": pa.array((votes + PRIOR_WEIGHT * prior) / (cosine.sum(axis=1) + PRIOR_WEIGHT)),
+                        "evidence": pa.ListArray.from_arrays(pa.array(ends), evidence),
+                    }
+                )
 
     return texts.mapInArrow(scored, f"doc_id {kind}, score double, evidence {evidence}")
