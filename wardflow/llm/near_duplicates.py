@@ -151,6 +151,8 @@ _BATCH = 2000
 
 
 def _indexed(size: int, percent: int):
+    """Size, digest and index entries of every set; of equal sets in a task only the first has entries."""
+
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def out(batch, at, counts, digests, keys):
             return pa.record_batch(
@@ -163,14 +165,16 @@ def _indexed(size: int, percent: int):
                 }
             )
 
+        seen = set()
         for batch in batches:
             held = [], [], [], []
             for i, shingles in shingle_sets(batch.column("text"), size):
-                none = not len(shingles)
+                digest = set_digest(shingles) if len(shingles) else None
                 held[0].append(i)
                 held[1].append(len(shingles))
-                held[2].append(None if none else set_digest(shingles))
-                held[3].append(shingles if none else signatures(shingles, percent))
+                held[2].append(digest)
+                held[3].append(np.zeros(0, np.uint64) if digest is None or digest in seen else signatures(shingles, percent))
+                seen.add(digest)
                 if len(held[0]) == _BATCH:
                     yield out(batch, *held)
                     held = [], [], [], []
@@ -321,13 +325,24 @@ def near_duplicate_classes(
     nodes = (
         found.where("n > 0")
         .groupBy("digest")
-        .agg(F.first("head").alias("head"), F.first("keys").alias("keys"))
+        .agg(F.first("head").alias("head"))
         .withColumn("node", F.monotonically_increasing_id())
         .checkpoint()
     )
-    entries = nodes.select(F.explode("keys").alias("key"), "node")
-    leaders = entries.groupBy("key").agg(F.min("node").alias("leader"), F.max("node").alias("last")).where("leader <> last")
-    pairs = entries.join(leaders, "key").where("node <> leader").select("node", "leader").distinct().checkpoint()
+    # Entries name their set by the head of its digest, so they need no shuffle to get a node's number first. Should
+    # different sets share a head, a pair becomes several, and each is verified.
+    entries = found.select(F.explode("keys").alias("key"), "head")
+    leaders = entries.groupBy("key").agg(F.min("head").alias("leader"), F.max("head").alias("last")).where("leader <> last")
+    pairs = (
+        entries.join(leaders, "key")
+        .where("head <> leader")
+        .select("head", "leader")
+        .distinct()
+        .join(nodes.select("head", "node"), "head")
+        .join(nodes.select(F.col("head").alias("leader"), F.col("node").alias("first")), "leader")
+        .select("node", F.col("first").alias("leader"))
+        .checkpoint()
+    )
 
     paired = pairs.select("node").union(pairs.select("leader")).distinct().join(nodes.select("node", "digest", "head"), "node").checkpoint()
     sets = (
