@@ -173,3 +173,30 @@ def test_records_loaded_out_of_order_all_count(spark, sf001, tmp_path):
     )
     query.awaitTermination()
     assert spark.read.parquet(str(tmp_path / "out")).count() == records.select("obs_id").distinct().count()
+
+
+def test_load_day_in_parts_and_new_checkpoint(spark, sf001, obs):
+    """Every load day is split over two runs, the second with a new checkpoint that reads all files again."""
+    root = tempfile.mkdtemp(prefix="wardflow-stream-test-")
+    landing, table_dir = f"{root}/landing", f"{root}/table"
+    for part in range(2):
+        _land(obs.filter(F.pmod("obs_id", F.lit(2)) == part), landing)
+        wide_increments.start_wide_increments(spark, landing, obs.schema, table_dir, f"{root}/ck{part}").awaitTermination()
+    assert_same(wide_increments.WideTableIncrements(table_dir).current(spark), sql("wide_table_of_distinct_records"), sf001)
+
+
+def test_unrecorded_attempts_and_replays_do_not_show(spark, tmp_path):
+    from wardflow.streaming.commits import CommittedBatches
+
+    table = CommittedBatches(str(tmp_path), "a")
+    assert table.read(spark, "rows") is None and not table.committed(spark, 0)
+    rows = spark.createDataFrame([(1, 0.6)], "k int, v double")
+    rows.write.parquet(f"{tmp_path}/rows/attempt=20260101T000000000-half")
+    assert table.read(spark, "rows") is None
+    table.append(0, {"rows": rows})
+    table.append(0, {"rows": rows.withColumn("v", F.lit(0.6000000000000001))})
+    assert [tuple(r) for r in table.read(spark, "rows").collect()] == [(1, 0.6, 0)]
+    other = CommittedBatches(str(tmp_path), "b")
+    assert table.committed(spark, 0) and not other.committed(spark, 0)
+    other.append(0, {"rows": rows})
+    assert table.read(spark, "rows").count() == 2

@@ -1,0 +1,79 @@
+"""The commit protocol of all tables that streams write.
+
+Each attempt at a batch writes its rows to a folder of its own, in one or more
+tables, and is recorded in the commit log only afterwards. Readers take recorded
+attempts, so half-written rows never show, and a replayed batch adds nothing.
+A batch is known by its stream's checkpoint and its number: a stream that starts
+with a new checkpoint counts from 0 again, and its batches are new ones.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wardflow.session import new_version
+
+# A folder that is missing, or in which no write has finished.
+_NOTHING_YET = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
+def read_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at `path`, or None if nothing was written there; other errors are raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() in _NOTHING_YET:
+            return None
+        raise
+
+
+@dataclass(frozen=True)
+class CommittedBatches:
+    table_dir: str
+    checkpoint: str = ""
+
+    def _path(self, name: str) -> str:
+        return f"{self.table_dir.rstrip('/')}/{name}"
+
+    def commits(self, spark: SparkSession) -> DataFrame | None:
+        """checkpoint, batch_id, seq (order of commits from 0) and attempt; one row per batch."""
+        log = read_written(spark, self._path("_commits"))
+        if log is None:
+            return None
+        first = F.min(F.struct("seq", "attempt")).alias("first")
+        return log.groupBy("checkpoint", "batch_id").agg(first).select("checkpoint", "batch_id", "first.*")
+
+    def last(self, spark: SparkSession) -> int | None:
+        """Number of the newest commit."""
+        commits = self.commits(spark)
+        return None if commits is None else commits.agg(F.max("seq")).first()[0]
+
+    def committed(self, spark: SparkSession, batch_id: int) -> bool:
+        commits = self.commits(spark)
+        own = (F.col("checkpoint") == self.checkpoint) & (F.col("batch_id") == batch_id)
+        return commits is not None and not commits.where(own).isEmpty()
+
+    def append(self, batch_id: int, tables: dict[str, DataFrame], partition_by: dict[str, str] | None = None) -> int:
+        """Write a batch's rows to each table and commit them together; return the number of the commit."""
+        attempt = new_version()
+        for name, rows in tables.items():
+            columns = [c for c in [(partition_by or {}).get(name)] if c]
+            rows.write.partitionBy(*columns).parquet(self._path(f"{name}/attempt={attempt}"))
+        spark = next(iter(tables.values())).sparkSession
+        last = self.last(spark)
+        seq = 0 if last is None else last + 1
+        entry = [(self.checkpoint, batch_id, seq, attempt)]
+        log = spark.createDataFrame(entry, "checkpoint string, batch_id long, seq long, attempt string")
+        log.coalesce(1).write.mode("append").parquet(self._path("_commits"))
+        return seq
+
+    def read(self, spark: SparkSession, name: str) -> DataFrame | None:
+        """Committed rows of a table, with `seq`, the number of their commit."""
+        commits, rows = self.commits(spark), read_written(spark, self._path(name))
+        if commits is None or rows is None:
+            return None
+        return rows.join(commits.select("attempt", "seq"), "attempt").drop("attempt")

@@ -3,44 +3,30 @@
 The source folder receives Parquet files of export lines; every export
 file (file_name) arrives whole inside one landing file. Each micro-batch is
 parsed once and written to two tables, parsed rows and quarantined lines,
-both partitioned by batch id. The checkpoint records which landing files
-were committed, so a restart never parses a file again. A replayed batch
-first checks which of its two outputs were already committed and writes
-only the missing one, so nothing is written twice and nothing is deleted.
+under the commit protocol of `commits`. The checkpoint records which landing
+files were read, so a restart never parses a file again; a new checkpoint
+reads the source folder from the start.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 from pyspark.storagelevel import StorageLevel
 
 from wardflow.sources import export_csv
+from wardflow.streaming.commits import CommittedBatches
 
 
-def _committed(spark: SparkSession, table_dir: str, batch_id: int) -> bool:
-    try:
-        written = spark.read.parquet(table_dir).filter(F.col("batch_id") == F.lit(batch_id))
-    except Exception:  # the table folder does not exist before the first batch
-        return False
-    return written.limit(1).count() > 0
-
-
-def _append(df: DataFrame, table_dir: str, batch_id: int) -> None:
-    df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").partitionBy("batch_id").parquet(
-        table_dir
-    )
-
-
-def process_batch(batch: DataFrame, batch_id: int, rows_dir: str, quarantine_dir: str) -> None:
+def process_batch(batch: DataFrame, batch_id: int, rows_dir: str, quarantine_dir: str, checkpoint: str = "") -> None:
     spark = batch.sparkSession
+    rows, quarantine = CommittedBatches(rows_dir, checkpoint), CommittedBatches(quarantine_dir, checkpoint)
     parsed = export_csv.parse_lines(batch).persist(StorageLevel.MEMORY_AND_DISK)
-    if not _committed(spark, rows_dir, batch_id):
-        _append(export_csv.typed_rows(parsed), rows_dir, batch_id)
-    if not _committed(spark, quarantine_dir, batch_id):
-        _append(export_csv.rejects(parsed), quarantine_dir, batch_id)
+    if not rows.committed(spark, batch_id):
+        rows.append(batch_id, {"rows": export_csv.typed_rows(parsed)})
+    if not quarantine.committed(spark, batch_id):
+        quarantine.append(batch_id, {"rows": export_csv.rejects(parsed)})
     parsed.unpersist()
 
 
@@ -59,16 +45,23 @@ def start_export_ingest(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     lines = reader.parquet(source_dir)
     writer = (
-        lines.writeStream.foreachBatch(lambda b, i: process_batch(b, i, rows_dir, quarantine_dir))
+        lines.writeStream.foreachBatch(lambda b, i: process_batch(b, i, rows_dir, quarantine_dir, checkpoint_dir))
         .option("checkpointLocation", checkpoint_dir)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
+def _committed_rows(spark: SparkSession, table_dir: str) -> DataFrame:
+    rows = CommittedBatches(table_dir).read(spark, "rows")
+    if rows is None:
+        raise FileNotFoundError(f"nothing committed under {table_dir}")
+    return rows.drop("seq")
+
+
 def ingested_rows(spark: SparkSession, rows_dir: str) -> DataFrame:
-    return spark.read.parquet(rows_dir).drop("batch_id")
+    return _committed_rows(spark, rows_dir)
 
 
 def quarantined_lines(spark: SparkSession, quarantine_dir: str) -> DataFrame:
-    return spark.read.parquet(quarantine_dir).drop("batch_id")
+    return _committed_rows(spark, quarantine_dir)

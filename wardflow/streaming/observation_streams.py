@@ -63,7 +63,8 @@ def start_vital_means(
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     records = record_stream(spark, source_dir, schema, max_files_per_trigger)
-    return _run(vital_means_query(records), UpdateLog(table_dir, (K, "vital")), checkpoint_dir, available_now)
+    log = UpdateLog(table_dir, (K, "vital"), checkpoint=checkpoint_dir)
+    return _run(vital_means_query(records), log, checkpoint_dir, available_now)
 
 
 def current_vital_means(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -101,7 +102,8 @@ def start_load_counts(
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     records = record_stream(spark, source_dir, schema, max_files_per_trigger)
-    return _run(load_counts_query(records), UpdateLog(table_dir, ("load_date", "kind")), checkpoint_dir, available_now)
+    log = UpdateLog(table_dir, ("load_date", "kind"), checkpoint=checkpoint_dir)
+    return _run(load_counts_query(records), log, checkpoint_dir, available_now)
 
 
 def current_load_counts(spark: SparkSession, table_dir: str) -> DataFrame:

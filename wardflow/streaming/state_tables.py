@@ -2,16 +2,12 @@
 
 A streaming aggregation in update mode emits, each micro-batch, the full
 current value of every key the batch touched. `UpdateLog` appends those rows
-under `updates/batch_id=<n>`; the current table is, per key, the row of the
-highest batch. A batch replayed after a failure writes the same rows again,
-which changes nothing in the current table, so the sink is idempotent
-without ever deleting files.
+under the commit protocol of `commits`; the current table is, per key, the row
+of the newest commit. Nothing is ever deleted.
 
 So that readers need not scan every batch ever written, every
-`snapshot_every` batches the current table is written once more as a
-snapshot under `snapshots/batch_id=<n>` and recorded in `_snapshots`.
-Readers start from the newest recorded snapshot and add the updates of later
-batches only.
+`snapshot_every` commits the current table is written once more as a
+snapshot. Readers start from the newest snapshot and add later updates only.
 """
 
 from __future__ import annotations
@@ -22,6 +18,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardflow.streaming.commits import CommittedBatches
+
 DEFAULT_SNAPSHOT_EVERY = 50
 
 
@@ -30,66 +28,54 @@ class UpdateLog:
     table_dir: str
     keys: tuple[str, ...]
     snapshot_every: int = DEFAULT_SNAPSHOT_EVERY
+    checkpoint: str = ""
 
     @property
-    def _updates(self) -> str:
-        return f"{self.table_dir.rstrip('/')}/updates"
-
-    @property
-    def _snapshots(self) -> str:
-        return f"{self.table_dir.rstrip('/')}/snapshots"
+    def batches(self) -> CommittedBatches:
+        return CommittedBatches(self.table_dir, self.checkpoint)
 
     @property
-    def _snapshot_log(self) -> str:
-        return f"{self.table_dir.rstrip('/')}/_snapshots"
-
-    def append(self, batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").partitionBy(
-            "batch_id"
-        ).parquet(self._updates)
-        if self.snapshot_every and batch_id > 0 and batch_id % self.snapshot_every == 0:
-            self._snapshot(batch.sparkSession, batch_id, batch.columns)
-
-    def _snapshot(self, spark: SparkSession, batch_id: int, columns: Sequence[str]) -> None:
-        table = self.current(spark, columns)
-        table.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").partitionBy(
-            "batch_id"
-        ).parquet(self._snapshots)
-        spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("append").parquet(self._snapshot_log)
-
-    def _last_snapshot(self, spark: SparkSession, upto: int | None = None) -> int | None:
-        try:
-            log = spark.read.parquet(self._snapshot_log)
-        except Exception:  # no snapshot recorded yet
-            return None
-        if upto is not None:
-            log = log.filter(F.col("batch_id") <= F.lit(upto))
-        row = log.agg(F.max("batch_id").alias("b")).first()
-        return None if row is None or row["b"] is None else int(row["b"])
+    def _snapshots(self) -> CommittedBatches:
+        """Snapshots; the number of a snapshot's batch is that of the last commit it holds."""
+        return CommittedBatches(f"{self.table_dir.rstrip('/')}/snapshots")
+
+    def append(
+        self,
+        batch: DataFrame,
+        batch_id: int,
+        tables: dict[str, DataFrame] | None = None,
+        partition_by: dict[str, str] | None = None,
+    ) -> None:
+        """Add a batch's rows, and those of further `tables` in the same commit, unless the batch is committed already."""
+        spark = batch.sparkSession
+        if self.written(spark, batch_id):
+            return
+        seq = self.batches.append(batch_id, {"updates": batch, **(tables or {})}, partition_by)
+        if self.snapshot_every and seq > 0 and seq % self.snapshot_every == 0:
+            self._snapshots.append(seq, {"rows": self.current(spark, batch.columns, upto=seq)})
 
     def written(self, spark: SparkSession, batch_id: int) -> bool:
-        """Whether rows of this batch were already appended (a replayed batch)."""
-        try:
-            rows = spark.read.parquet(self._updates).filter(F.col("batch_id") == F.lit(batch_id))
-        except Exception:  # nothing appended yet
-            return False
-        return rows.limit(1).count() > 0
+        """Whether this batch is committed (a replayed batch)."""
+        return self.batches.committed(spark, batch_id)
 
     def current(
         self, spark: SparkSession, schema_cols: Sequence[str] | None = None, upto: int | None = None
     ) -> DataFrame:
-        """Per key, the most recent emitted row (of batches up to `upto`, when given)."""
-        updates = spark.read.parquet(self._updates)
+        """Per key, the most recent emitted row (of commits up to number `upto`, when given)."""
+        updates = self.batches.read(spark, "updates")
+        if updates is None:
+            raise FileNotFoundError(f"nothing committed under {self.table_dir}")
         if upto is not None:
-            updates = updates.filter(F.col("batch_id") <= F.lit(upto))
-        snap = self._last_snapshot(spark, upto)
-        if snap is not None:
-            later = updates.filter(F.col("batch_id") > F.lit(snap))
-            base = spark.read.parquet(self._snapshots).filter(F.col("batch_id") == F.lit(snap))
-            updates = base.unionByName(later.select(*base.columns))
-        values = [c for c in (schema_cols or updates.columns) if c not in self.keys and c != "batch_id"]
-        # Newest batch per key (a hash aggregation on the key), then that
-        # batch's rows; a replayed batch may have appended identical rows twice.
-        newest = updates.groupBy(*self.keys).agg(F.max("batch_id").alias("batch_id"))
-        latest = updates.join(newest, [*self.keys, "batch_id"], "left_semi")
-        return latest.select(*self.keys, *values).distinct()
+            updates = updates.where(F.col("seq") <= upto)
+        snapshots = self._snapshots.commits(spark)
+        if snapshots is not None:
+            usable = snapshots if upto is None else snapshots.where(F.col("batch_id") <= upto)
+            last = usable.orderBy(F.desc("batch_id")).first()
+            if last is not None:
+                base = self._snapshots.read(spark, "rows").where(F.col("seq") == last["seq"])
+                base = base.withColumn("seq", F.lit(last["batch_id"]).cast("long"))
+                updates = base.unionByName(updates.where(F.col("seq") > last["batch_id"]).select(*base.columns))
+        values = [c for c in (schema_cols or updates.columns) if c not in self.keys and c != "seq"]
+        # Newest commit per key (a hash aggregation on the key), then that commit's rows.
+        newest = updates.groupBy(*self.keys).agg(F.max("seq").alias("seq"))
+        return updates.join(newest, [*self.keys, "seq"], "left_semi").select(*self.keys, *values)
