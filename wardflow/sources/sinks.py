@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.session import new_version
+from wardflow.sources.tables import read_written
 
 VERSION_COL = "version"
 
@@ -57,9 +58,8 @@ def publish_csv(df: DataFrame, table_dir: str, partition_by: Sequence[str] = ())
 
 def latest_version(spark: SparkSession, table_dir: str) -> str | None:
     """The newest committed version name of a table folder, or None when it has none."""
-    try:
-        log = spark.read.parquet(_log(table_dir))
-    except Exception:  # no version has been committed yet
+    log = read_written(spark, _log(table_dir))
+    if log is None:
         return None
     row = log.agg(F.max(VERSION_COL).alias("v")).first()
     return row["v"] if row else None

@@ -11,24 +11,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.session import new_version
-
-# A folder that is missing, or in which no write has finished.
-_NOTHING_YET = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
-
-
-def read_written(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at `path`, or None if nothing was written there; other errors are raised."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as e:
-        if e.getCondition() in _NOTHING_YET:
-            return None
-        raise
+from wardflow.sources.tables import read_written
 
 
 @dataclass(frozen=True)
