@@ -183,6 +183,20 @@ def _indexed(size: int, percent: int):
     return rows
 
 
+def _shared_entries(table: np.ndarray):
+    """Index entries whose key the bit table lets through."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("keys")
+            keys = np.asarray(lists.flatten()).view(np.uint64)
+            hit = np.flatnonzero(passes(table, keys))
+            owner = np.repeat(np.arange(batch.num_rows), np.asarray(lists.value_lengths()))[hit]
+            yield pa.record_batch({"key": pa.array(keys[hit].view(np.int64)), "head": batch.column("head").take(pa.array(owner))})
+
+    return rows
+
+
 def _chosen_sets(size: int, table: np.ndarray):
     """Digest and shingles of the sets whose digest the bit table lets through."""
 
@@ -333,8 +347,11 @@ def near_duplicate_classes(
     # different sets share a head, a pair becomes several, and each is verified.
     entries = found.select(F.explode("keys").alias("key"), "head")
     leaders = entries.groupBy("key").agg(F.min("head").alias("leader"), F.max("head").alias("last")).where("leader <> last")
+    leaders = leaders.select("key", "leader").checkpoint()
+    # Most keys belong to one set alone; their entries need no second shuffle.
+    shared = found.where("n > 0").select("keys", "head").mapInArrow(_shared_entries(bit_table(leaders, "key")), "key long, head long")
     pairs = (
-        entries.join(leaders, "key")
+        shared.join(leaders, "key")
         .where("head <> leader")
         .select("head", "leader")
         .distinct()
