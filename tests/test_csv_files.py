@@ -30,3 +30,11 @@ def test_read_observation_csv(spark):
     assert by_key[1001]["labname"] is None
     assert by_key[1002]["admissionweight"] == 80.5
     assert by_key[None]["nursingchartvalue"] is None
+
+
+def test_files_may_order_their_columns_differently(spark):
+    folder = Path(tempfile.mkdtemp(prefix="wardflow-csv-read-"))
+    (folder / "a.csv").write_text("patientunitstayid,labname,labresult\n1,pH,7.3\n")
+    (folder / "b.csv").write_text('labresult,patientunitstayid,labname\n7.4,-2,"p\nH "\n')
+    rows = read_observation_csv(spark, str(folder)).select(presets.KEY, "labname", "labresult").collect()
+    assert sorted(map(tuple, rows)) == [(-2, "p\nH ", 7.4), (1, "pH", 7.3)]

@@ -18,6 +18,7 @@ CASES = [
     ("stay_ethnicity_code", cohort.stay_ethnicity_code),
     ("earliest_admission_record", cohort.earliest_admission_record),
     ("stays_per_unit_visit", cohort.stays_per_unit_visit),
+    ("hourly_vital_series", cohort.hourly_vital_series),
     ("parsed_chart_values", cohort.parse_chart_values),
     ("distinct_stays_first_seen", cohort.distinct_stays_first_seen),
     ("stay_summary", cohort.build_stay_summary),

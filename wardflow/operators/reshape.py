@@ -58,15 +58,16 @@ def vital_means(
     name_col: str = "nursingchartcelltypevalname",
     value_col: str = "nursingchartvalue",
     column_of=presets.vital_column,
+    by: Sequence[str] = (K,),
 ) -> DataFrame:
-    """Per stay, the mean of each listed vital's chart values that count as numbers.
+    """Per stay (or other key `by`), the mean of each listed vital's chart values that count as numbers.
 
     Conditional means in one aggregation take one exchange; a pivot would take two.
     Every stay with a row gets a row, with null where a vital has no value.
     """
     # The number is parsed once per row, in a projection below the aggregation.
-    rows = obs.select(K, name_col, chart_number(value_col).alias("_value"))
-    return rows.groupBy(K).agg(*[_mean_of(name_col, v, F.col("_value")).alias(column_of(v)) for v in vitals])
+    rows = obs.select(*by, name_col, chart_number(value_col).alias("_value"))
+    return rows.groupBy(*by).agg(*[_mean_of(name_col, v, F.col("_value")).alias(column_of(v)) for v in vitals])
 
 
 def lab_means(obs: DataFrame, labs: Sequence[str] = presets.LABS) -> DataFrame:
@@ -101,8 +102,9 @@ def wide_table(
     obs: DataFrame,
     order_col: str = presets.RECORD_ID,
     vitals: Sequence[str] = presets.VITALS,
+    labs: Sequence[str] = (),
 ) -> DataFrame:
-    """The 17-column wide table: admission texts and ten vital means per stay.
+    """The wide table: admission texts and the means of the listed vitals and labs per stay; 17 columns by default.
 
     Sentinel rows are dropped first, so a stay with nothing else has no row.
     Both aggregations are hash-partitioned on the key, so the join between
@@ -112,13 +114,27 @@ def wide_table(
     means = vital_means(rows, vitals)
     texts = admission_texts(rows, order_col)
     joined = means.join(texts, K, "left")
+    if labs:
+        joined = joined.join(lab_means(obs, labs), K, "left")
     return joined.select(
         K,
         *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in presets.ADMISSION_COLUMNS],
         *[presets.vital_column(v) for v in vitals],
+        *[presets.lab_column(lab) for lab in labs],
     )
 
 
+def hourly_vital_means(obs: DataFrame, vitals: Sequence[str] = presets.VITALS) -> DataFrame:
+    """Per stay and hour since unit admission (`offset` is in minutes), the mean of each listed vital.
+
+    Hours without a value that counts have no row; nothing is carried over from other hours.
+    """
+    usable = F.col("nursingchartcelltypevalname").isin(list(vitals)) & chart_number("nursingchartvalue").isNotNull()
+    # NaN sorts above infinity, so the comparison drops it too.
+    timed = keyed(obs).filter(usable & (F.abs("offset") < F.lit(float("inf"))))
+    return vital_means(timed.withColumn("hour", F.floor(F.col("offset") / 60).cast("bigint")), vitals, by=(K, "hour"))
+
+
 def drop_incomplete(wide: DataFrame) -> DataFrame:
     """Rows with no null column; '' is a value, not a gap."""
     return wide.na.drop(how="any")

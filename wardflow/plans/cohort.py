@@ -134,9 +134,8 @@ def build_stay_summary(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def parse_chart_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vital-sign record's chart text parsed to a number, or null with the reason."""
-    obs = reshape.dedupe_records(
-        tables.observations(spark, data_dir).filter(F.col("nursingchartcelltypevalname").isNotNull())
-    )
+    rows = tables.observations(spark, data_dir).filter(F.col("nursingchartcelltypevalname").isNotNull())
+    obs = reshape.dedupe_records(rows.select(presets.RECORD_ID, K, "nursingchartcelltypevalname", "nursingchartvalue"))
     raw = F.col("nursingchartvalue")
     value = chart_number(raw)
     status = (
@@ -155,6 +154,11 @@ def parse_chart_values(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def hourly_vital_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean of each listed vital per stay and hour since unit admission, to show the course of a stay."""
+    return reshape.hourly_vital_means(tables.observations(spark, data_dir))
+
+
 def stays_per_unit_visit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stays counted by the unit visit number of their earliest admission row."""
     first = reshape.earliest_admission(tables.observations(spark, data_dir))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from wardflow import presets
 from wardflow.functions import chart_number, squeeze
+from wardflow.operators import features as feat
 from wardflow.operators import reshape
 from wardflow.plans.cohort import stay_summary_of, wide_table_of
 from wardflow.sources import tables
@@ -25,10 +26,8 @@ VITAL_NAME = "nursingchartcelltypevalname"
 
 # Accuracy of approximate quantiles: the rank error is at most n / accuracy.
 VITAL_QUANTILE_ACCURACY = 10000
-# Relative standard deviation of the approximate distinct counts.
-DISTINCT_RSD = 0.01
-# Below this estimate a distinct count is recomputed exactly.
-EXACT_BELOW = 200
+# Size of a distinct-count sketch, as a power of two: a relative error of about 0.7 %.
+SKETCH_BITS = 14
 
 
 def _distinct_count(rows: DataFrame, groups: list[str], key: str, name: str, extra: dict | None = None) -> DataFrame:
@@ -130,11 +129,11 @@ def observation_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def admission_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stays with several admission records, and the admission columns on which the records disagree."""
     obs = reshape.keyed(tables.observations(spark, data_dir)).filter(reshape.is_admission_row())
-    records = reshape.dedupe_records(obs)
     cols = list(presets.ADMISSION_MARKERS)
+    records = reshape.dedupe_records(obs.select(presets.RECORD_ID, K, *cols))
     agg = records.groupBy(K).agg(
         F.count(F.lit(1)).alias("n_records"),
-        *[(F.count_distinct(F.col(c)) > 1).alias(f"_d_{c}") for c in cols],
+        *[(F.min(c) != F.max(c)).alias(f"_d_{c}") for c in cols],
     )
     conflicting = F.filter(F.array(*[F.when(F.col(f"_d_{c}"), F.lit(c)) for c in cols]), lambda x: x.isNotNull())
     return agg.filter(F.col("n_records") >= 2).select(K, "n_records", conflicting.alias("conflicting_columns"))
@@ -285,23 +284,25 @@ def approx_vital_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_stays_per_measure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate distinct stays per lab and vital name (HyperLogLog++), with exact row counts.
+    """Approximate distinct stays per lab and vital name, with exact row counts.
 
-    The sketch can miss a key or two when few keys share its registers, so
-    names whose estimate is below EXACT_BELOW are counted exactly: only
-    their rows are read again, and the list of such names is bounded by the
-    number of distinct names.
+    One pass over the observations: a sketch per name, merged map-side. Small counts come out exact.
     """
     names = _measure_names(reshape.keyed(tables.observations(spark, data_dir)))
-    sketch = names.groupBy("source", "name").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.approx_count_distinct(K, DISTINCT_RSD).alias("approx_stays")
+    return names.groupBy("source", "name").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.col(K).cast("bigint"), F.lit(SKETCH_BITS))).alias("approx_stays"),
     )
-    small = [(r["source"], r["name"]) for r in sketch.filter(F.col("approx_stays") < EXACT_BELOW).collect()]
-    if not small:
-        return sketch
-    wanted = reduce(lambda a, b: a | b, [(F.col("source") == s_) & (F.col("name") == n_) for s_, n_ in small])
-    exact = _distinct_count(names.filter(wanted), ["source", "name"], K, "exact_stays")
-    joined = sketch.join(exact, ["source", "name"], "left")
-    return joined.select(
-        "source", "name", "n_rows", F.coalesce(F.col("exact_stays"), F.col("approx_stays")).alias("approx_stays")
+
+
+def cohort_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing share, mean and distance of every model feature between the labelled and the unlabelled cohort.
+
+    The distance is the largest gap between the two cumulative distributions (Kolmogorov-Smirnov).
+    """
+    cohorts = {"labelled": tables.observations, "unlabelled": tables.unlabelled_observations}
+    typed = reduce(
+        DataFrame.unionByName,
+        [feat.typed_features(wide_table_of(read(spark, data_dir))).withColumn("cohort", F.lit(c)) for c, read in cohorts.items()],
     )
+    return feat.feature_drift(typed, "cohort", *cohorts)

@@ -125,14 +125,18 @@ EXPORT_COLUMNS = (
 EXPORT_NUMERIC = ("admissionheight", "admissionweight", "labresult", "offset", "unitvisitnumber")
 
 
+# Columns that hold a stay's mean of a measure end so.
+MEAN_SUFFIX = "_avg"
+
+
 def vital_column(name: str) -> str:
     """Wide-table column of a vital: lower case, spaces and '-' as '_', then '_avg'."""
-    return name.lower().replace(" ", "_").replace("-", "_") + "_avg"
+    return name.lower().replace(" ", "_").replace("-", "_") + MEAN_SUFFIX
 
 
 def lab_column(name: str) -> str:
     """Column of a lab mean: the lower-cased name plus '_avg'."""
-    return name.lower() + "_avg"
+    return name.lower() + MEAN_SUFFIX
 
 
 VITAL_COLUMNS = tuple(vital_column(v) for v in VITALS)

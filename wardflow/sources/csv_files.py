@@ -9,6 +9,8 @@ nulls, so every file yields the observation layout.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,22 +35,38 @@ def _clean(c: str) -> Column:
     return F.when(~text.isin(list(presets.NULL_TOKENS)), text)
 
 
+# Fields may hold commas, quotes, outer spaces and line breaks.
+READ_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true", "inferSchema": "false", "mode": "PERMISSIVE"}
+
+
+def files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The files under `path`, grouped by their first line."""
+    place = F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row"))
+    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), "value", place.alias("place"))
+    first = lines.groupBy("file").agg(F.min_by("value", "place").alias("header"))
+    groups = first.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files"))
+    return {r["header"]: r["files"] for r in groups.collect()}
+
+
 def read_observation_csv(spark: SparkSession, path: str) -> DataFrame:
     """Observation rows of the CSV files under `path`, typed as the observation tables.
 
-    A field that is not a valid number or key is null here; use the line
-    parser (`sources.export_csv`) to quarantine such lines with a reason.
+    Fields are matched to columns by each file's own header: Spark names the columns of
+    a scan after one file, so files with the same header are scanned together. A field
+    that is not a valid number or key is null here; use the line parser
+    (`sources.export_csv`) to quarantine such lines with a reason.
     """
-    raw = spark.read.options(header="true", quote='"', escape='"', inferSchema="false", mode="PERMISSIVE").csv(path)
     cols = {c: "string" for c in presets.EXPORT_COLUMNS}
-    text = conform(raw, cols)
+    scans = [conform(spark.read.options(**READ_OPTIONS).csv(files), cols) for files in files_by_header(spark, path).values()]
+    text = reduce(DataFrame.unionByName, scans, spark.createDataFrame([], ", ".join(f"`{c}` string" for c in cols)))
     typed = []
     for c, t in EXPORT_TYPES.items():
         v = _clean(c)
         if t == "bigint":
             typed.append(integer_key(v).alias(c))
         elif t == "double":
-            typed.append(F.when(v.rlike(DECIMAL_PATTERN), v.try_cast("double")).alias(c))
+            number = v.rlike(DECIMAL_PATTERN) | v.isin("Infinity", "-Infinity")
+            typed.append(F.when(number, v.try_cast("double")).alias(c))
         else:
             typed.append(v.alias(c))
     return text.select(*typed)
