@@ -200,3 +200,14 @@ def test_unrecorded_attempts_and_replays_do_not_show(spark, tmp_path):
     assert table.committed(spark, 0) and not other.committed(spark, 0)
     other.append(0, {"rows": rows})
     assert table.read(spark, "rows").count() == 2
+
+
+def test_every_day_of_one_batch_is_merged_in_order(spark, obs, tmp_path):
+    table = wide_increments.WideTableIncrements(str(tmp_path))
+    table.merge_batch(obs, 0)
+    loaded = obs.select("obs_id", F.to_date("loaded_at").alias("load_date")).distinct()
+    days = table.committed_days(spark).select("load_date", "n_records").collect()
+    assert sorted(days) == sorted(loaded.groupBy("load_date").count().collect())
+    for day in (sorted(d["load_date"] for d in days)[k] for k in (0, len(days) // 2)):
+        expected = reshape.wide_table(reshape.dedupe_records(obs.filter(F.to_date("loaded_at") <= F.lit(day))))
+        assert normalized(table.after_day(spark, day).collect()) == normalized(expected.collect())

@@ -29,6 +29,8 @@ class UpdateLog:
     keys: tuple[str, ...]
     snapshot_every: int = DEFAULT_SNAPSHOT_EVERY
     checkpoint: str = ""
+    # Column that orders the rows of a key within one commit, where there may be several.
+    within: str | None = None
 
     @property
     def batches(self) -> CommittedBatches:
@@ -76,6 +78,10 @@ class UpdateLog:
                 base = base.withColumn("seq", F.lit(last["batch_id"]).cast("long"))
                 updates = base.unionByName(updates.where(F.col("seq") > last["batch_id"]).select(*base.columns))
         values = [c for c in (schema_cols or updates.columns) if c not in self.keys and c != "seq"]
-        # Newest commit per key (a hash aggregation on the key), then that commit's rows.
-        newest = updates.groupBy(*self.keys).agg(F.max("seq").alias("seq"))
-        return updates.join(newest, [*self.keys, "seq"], "left_semi").select(*self.keys, *values)
+        return self.newest(updates).select(*self.keys, *values)
+
+    def newest(self, updates: DataFrame) -> DataFrame:
+        """Of `updates`, the last row of each key (an aggregation on the key, then a semi join)."""
+        order = ["seq", *([self.within] if self.within else [])]
+        last = updates.groupBy(*self.keys).agg(F.max(F.struct(*order)).alias("last")).select(*self.keys, "last.*")
+        return updates.join(last, [*self.keys, *order], "left_semi")
