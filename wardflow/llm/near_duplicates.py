@@ -281,6 +281,15 @@ def _rarest(percent: int, counts: np.ndarray):
     return rows
 
 
+def _unsettled(pairs: DataFrame, links: DataFrame) -> DataFrame:
+    """Pairs of the leaders around whom not all sets are in one component yet."""
+    parts = connected_components(links)
+    led = parts.select(F.col("node").alias("leader"), F.col("component").alias("of_leader"))
+    apart = F.coalesce("component", "node") != F.coalesce("of_leader", "leader")
+    unsettled = pairs.join(parts, "node", "left").join(led, "leader", "left").where(apart).select("leader").distinct()
+    return pairs.join(unsettled, "leader", "left_semi")
+
+
 def _remaining_pairs(verified: DataFrame, links: DataFrame, percent: int) -> DataFrame:
     """Pairs that may be linked although they are not linked through a leader."""
     parts = connected_components(links)
@@ -373,9 +382,13 @@ def near_duplicate_classes(
     )
 
     as_links = lambda v: v.where("linked").select(F.col("node").alias("a"), F.col("leader").alias("b"))
-    verified = _differing(pairs, sets, percent).checkpoint()
-    more = _differing(_remaining_pairs(verified, as_links(verified), percent), sets, percent).select("node", "leader", "linked")
-    links = as_links(verified).union(as_links(more))
+    # A set often has several leaders. One each is enough where that already joins all sets around a leader.
+    first = pairs.groupBy("node").agg(F.min("leader").alias("leader"))
+    links = as_links(_differing(first, sets, percent)).checkpoint()
+    verified = _differing(_unsettled(pairs, links), sets, percent).checkpoint()
+    links = links.union(as_links(verified))
+    more = _differing(_remaining_pairs(verified, links, percent), sets, percent).select("node", "leader", "linked")
+    links = links.union(as_links(more))
 
     classes = found.select("doc_id", "n", "digest").join(nodes.select("digest", "node"), "digest", "left")
     classes = classes.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
