@@ -115,6 +115,19 @@ def test_pseudonyms_keep_their_format(spark):
     assert luhn_digit(digits[:-1]) == digits[-1]
 
 
+def test_values_inside_invalid_matches_are_found():
+    # Made up for the test: account numbers before capital words, and a card number behind a wrong account number's beginning.
+    feistel = Feistel("key")
+    accounts = ("AT61 1904 3002 3457 3201", "BE68 5390 0754 7034", "AT611904300234573201")
+    for value, after in [(a, b) for a in accounts for b in (" BIC OPSKATWW", " BANK BIC", " VIA X")]:
+        alone, _ = pseudonymised(value, feistel)
+        new, found = pseudonymised(value + after, feistel)
+        assert alone != value and new == alone + after and [f["kind"] for f in found] == ["account"]
+        assert pseudonymised(new, feistel, back=True)[0] == value + after
+    new, found = pseudonymised("AB12 4539 5787 6362 1486", feistel)
+    assert [(f["kind"], f["start"]) for f in found] == [("card", 5)] and new.startswith("AB12 ")
+
+
 def test_feistel_is_a_permutation():
     feistel = Feistel("key")
     for size in (1, 2, 10, 97, 1000):

@@ -5,7 +5,8 @@ and mail addresses and access tokens are found by pattern and validated (check
 digits, calendar, ranges). Each is replaced by a keyed permutation of its own
 format: digits stay digits, check digits stay right, dates stay dates. Equal
 values get equal pseudonyms in every document, however they are spaced, and
-whoever holds the key can reverse them. Numbers that fail validation stay.
+whoever holds the key can reverse them. Numbers that fail validation stay, but
+valid values inside them are found.
 
 Null text stays null and nothing is found in it. The permutation is a Feistel
 network over the integers below the size of the format; values that leave the
@@ -133,6 +134,20 @@ def _mail(f: Feistel, text: str, back: bool) -> str | None:
     return f.characters(owner, "mail", back) + "." + top
 
 
+# Letters and digits of an account number, by country.
+ACCOUNT_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+        25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+        28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC",
+        32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
+
+
 def _account(f: Feistel, text: str, back: bool) -> str | None:
     plain = text.replace(" ", "")
     number = lambda t: int("".join(str(int(c, 36)) for c in t))
@@ -179,23 +194,44 @@ KINDS: list[tuple[str, str, Callable[[Feistel, str, bool], str | None]]] = [
 ]
 _PLACES = re.compile(r"[0-9@]")
 _PATTERN = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern, _ in KINDS))
+_WHOLE = {kind: re.compile(pattern) for kind, pattern, _ in KINDS}
 _PSEUDONYM = {kind: make for kind, _, make in KINDS}
 
 
+def _endings(kind: str, text: str) -> list[str]:
+    """The text and its beginnings of whole groups that have the kind's form too, in the order in which to try them."""
+    found = [text]
+    while " " in text:
+        text = text.rpartition(" ")[0]
+        if _WHOLE[kind].fullmatch(text):
+            found.append(text)
+    if kind == "account":
+        # Capital words behind a number look like groups of it; the country's own length tells them apart.
+        found.sort(key=lambda t: len(t.replace(" ", "")) != ACCOUNT_LENGTHS.get(t[:2]))
+    return found
+
+
 def pseudonymised(text: str | None, feistel: Feistel, back: bool = False) -> tuple[str | None, list[dict]]:
     """The text with pseudonyms, and kind, start and length of each in the new text."""
     if not text or not _PLACES.search(text):
         return text, []
     out, found, done, size = [], [], 0, 0
-    for match in _PATTERN.finditer(text):
-        kind = match.lastgroup
-        new = _PSEUDONYM[kind](feistel, match[0], back)
-        if new is None:
+    at = 0
+    while match := _PATTERN.search(text, at):
+        kind, start = match.lastgroup, match.start()
+        for old in _endings(kind, match[0]):
+            new = _PSEUDONYM[kind](feistel, old, back)
+            if new is not None:
+                break
+        else:
+            # Another value may begin inside what is not valid.
+            at = start + 1
             continue
-        out += [text[done : match.start()], new]
-        size += match.start() - done
+        out += [text[done:start], new]
+        size += start - done
         found.append({"kind": kind, "start": size, "length": len(new)})
-        size, done = size + len(new), match.end()
+        size, at = size + len(new), start + len(old)
+        done = at
     return "".join(out) + text[done:] if out else text, found
 
 
