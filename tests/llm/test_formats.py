@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -128,6 +129,22 @@ def test_values_inside_invalid_matches_are_found():
     assert [(f["kind"], f["start"]) for f in found] == [("card", 5)] and new.startswith("AB12 ")
 
 
+@pytest.mark.parametrize(
+    "spellings",
+    [
+        # Made-up numbers.
+        ["+14155550132", "+1 415 555 0132", "+1 (415) 555-0132", "+1.415.555.0132", "+1415 555 0132"],
+        ["+442079460958", "+44 20 7946 0958", "+44 (0)20 7946 0958", "+44-20-7946-0958"],
+        ["+35315550132", "+353 1 555 0132", "+353 (1) 555 0132"],
+    ],
+)
+def test_a_phone_number_has_one_pseudonym(spellings):
+    feistel = Feistel("key")
+    made = [pseudonymised(s, feistel)[0] for s in spellings]
+    assert len({re.sub(r"\(0\)|[^0-9]", "", m) for m in made}) == 1 and not set(made) & set(spellings)
+    assert [pseudonymised(m, feistel, back=True)[0] for m in made] == spellings
+
+
 def test_feistel_is_a_permutation():
     feistel = Feistel("key")
     for size in (1, 2, 10, 97, 1000):

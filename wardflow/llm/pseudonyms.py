@@ -105,10 +105,22 @@ def _card(f: Feistel, text: str, back: bool) -> str | None:
     return _refill(text, payload + luhn_digit(payload))
 
 
+# Calling codes of one and two digits; all others have three.
+CALLING_CODE = re.compile(r"1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3}")
+
+
 def _phone(f: Feistel, text: str, back: bool) -> str | None:
-    country = re.match(r"\+\d{1,3}(?=[ (.-])", text)
-    country = country[0] if country else ""
-    return country + _refill(text[len(country) :], f.characters(_digits(text[len(country) :]), "phone", back))
+    digits = _digits(text)
+    kept = CALLING_CODE.match(digits)[0] if text.startswith("+") else ""
+    # The zero in +44 (0)20 is dialled only inside the country.
+    if kept and re.match(r"[^(]*\(0\)", text) and digits[len(kept)] == "0":
+        kept += "0"
+    old = digits[len(kept) :]
+    new = f.characters(old, "phone", back)
+    # A first digit other than zero stays so, or the pseudonym could show such a zero where there was none.
+    while (new[0] == "0") != (old[0] == "0"):
+        new = f.characters(new, "phone", back)
+    return _refill(text, kept + new)
 
 
 def _social(f: Feistel, text: str, back: bool) -> str | None:
