@@ -145,6 +145,32 @@ def test_a_phone_number_has_one_pseudonym(spellings):
     assert [pseudonymised(m, feistel, back=True)[0] for m in made] == spellings
 
 
+@pytest.mark.parametrize(
+    "kind, value, usual",
+    [
+        # Made-up values, and the same in a usual spelling.
+        ("phone", "415-555-0132", "(415) 555-0132"),
+        ("phone", "415.555.0132", "+14155550132"),
+        ("phone", "1-415-555-0132", "+1 415 555 0132"),
+        ("card", "3782 822463 10005", "378282246310005"),
+        ("card", "3056-930902-5904", "30569309025904"),
+        ("date", "3/4/2001", "03/04/2001"),
+        ("date", "2001-4-3", "2001-04-03"),
+        ("date", "12/5/2001", "12/05/2001"),
+        ("date", "4/23/2001", "04/23/2001"),
+    ],
+)
+def test_common_spellings_are_found(kind, value, usual):
+    feistel = Feistel("key")
+    (new, found), (same, _) = pseudonymised(f"on {value}.", feistel), pseudonymised(f"on {usual}.", feistel)
+    assert [(f["kind"], f["length"]) for f in found] == [(kind, len(value))] and value not in new
+    if kind == "date":
+        assert [int(n) for n in re.findall("[0-9]+", new)] == [int(n) for n in re.findall("[0-9]+", same)]
+    else:
+        assert re.sub("[^0-9]", "", new)[-10:] == re.sub("[^0-9]", "", same)[-10:]
+    assert pseudonymised(new, feistel, back=True)[0] == f"on {value}."
+
+
 def test_feistel_is_a_permutation():
     feistel = Feistel("key")
     for size in (1, 2, 10, 97, 1000):

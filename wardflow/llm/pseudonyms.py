@@ -111,7 +111,8 @@ CALLING_CODE = re.compile(r"1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[
 
 def _phone(f: Feistel, text: str, back: bool) -> str | None:
     digits = _digits(text)
-    kept = CALLING_CODE.match(digits)[0] if text.startswith("+") else ""
+    # Without a plus sign, eleven digits are a ten-digit number behind its calling code 1.
+    kept = CALLING_CODE.match(digits)[0] if text.startswith("+") else digits[:-10]
     # The zero in +44 (0)20 is dialled only inside the country.
     if kept and re.match(r"[^(]*\(0\)", text) and digits[len(kept)] == "0":
         kept += "0"
@@ -177,16 +178,25 @@ def _date(f: Feistel, text: str, back: bool) -> str | None:
     year_first = len(parts[0]) == 4
     year, month, day = map(int, parts if year_first else reversed(parts))
     swapped = not year_first and month > 12
+    if swapped:
+        day, month = month, day
     try:
-        at = datetime.date(year, *((day, month) if swapped else (month, day))).toordinal()
+        old = new = datetime.date(year, month, day)
     except ValueError:
         return None
-    if not FIRST_DAY <= at <= LAST_DAY:
+    if not FIRST_DAY <= old.toordinal() <= LAST_DAY:
         return None
-    new = datetime.date.fromordinal(FIRST_DAY + f.permute(at - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, "date", back))
-    # A date such as 03/04/2001 reads both ways; written day first, it stays so.
-    order = ("%Y", "%m", "%d") if year_first else ("%m", "%d", "%Y") if swapped else ("%d", "%m", "%Y")
-    return mark.join(new.strftime(o) for o in order)
+    # One-digit days and months stay so, and days that cannot be months, so that the pseudonym is written and read like the date.
+    look = lambda d: (d.day < 10, d.day > 12, d.month < 10)
+    while True:
+        new = datetime.date.fromordinal(
+            FIRST_DAY + f.permute(new.toordinal() - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, "date", back)
+        )
+        if look(new) == look(old):
+            break
+    # A date such as 03/04/2001 reads both ways; it is read day first.
+    order = (new.year, new.month, new.day) if year_first else (new.month, new.day, new.year) if swapped else (new.day, new.month, new.year)
+    return mark.join(f"{n:0{len(part)}}" for n, part in zip(order, parts))
 
 
 def _token(f: Feistel, text: str, back: bool) -> str | None:
@@ -198,11 +208,11 @@ KINDS: list[tuple[str, str, Callable[[Feistel, str, bool], str | None]]] = [
     ("mail", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}", _mail),
     ("token", r"(?<![0-9A-Za-z])(?:(?=[0-9a-f]*[a-f])(?=[0-9a-f]*[0-9])[0-9a-f]{32,64}|(?=[0-9A-F]*[A-F])(?=[0-9A-F]*[0-9])[0-9A-F]{32,64})(?![0-9A-Za-z])", _token),
     ("account", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", _account),
-    ("phone", r"\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)|[0-9]{1,4})(?:[ .-]?[0-9]{2,4}){2,4}(?![0-9])|\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}(?![0-9])", _phone),
-    ("date", r"(?<![0-9./-])(?:[0-9]{4}(?P<a>[./-])[0-9]{2}(?P=a)[0-9]{2}|[0-9]{2}(?P<b>[./-])[0-9]{2}(?P=b)[0-9]{4})(?![0-9]|[./-][0-9])", _date),
+    ("phone", r"\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)|[0-9]{1,4})(?:[ .-]?[0-9]{2,4}){2,4}(?![0-9])|\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}(?![0-9])|(?<![0-9])(?<![0-9][.-])(?:1[ .-])?[0-9]{3}(?P<p>[ .-])[0-9]{3}(?P=p)[0-9]{4}(?![0-9]|[.-][0-9])", _phone),
+    ("date", r"(?<![0-9./-])(?:[0-9]{4}(?P<a>[./-])[0-9]{1,2}(?P=a)[0-9]{1,2}|[0-9]{1,2}(?P<b>[./-])[0-9]{1,2}(?P=b)[0-9]{4})(?![0-9]|[./-][0-9])", _date),
     ("social", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9]|-[0-9])", _social),
     ("address", r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9]|\.[0-9])", _address),
-    ("card", r"(?<![0-9])[0-9]{4}(?P<c>[ -])(?:[0-9]{4}(?P=c)){2}[0-9]{4}(?![0-9])|(?<![0-9])[0-9]{13,19}(?![0-9])", _card),
+    ("card", r"(?<![0-9])[0-9]{4}(?P<c>[ -])(?:[0-9]{4}(?P=c)){2}[0-9]{4}(?![0-9])|(?<![0-9])[0-9]{4}(?P<d>[ -])[0-9]{6}(?P=d)[0-9]{4,5}(?![0-9])|(?<![0-9])[0-9]{13,19}(?![0-9])", _card),
 ]
 _PLACES = re.compile(r"[0-9@]")
 _PATTERN = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern, _ in KINDS))
