@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import pytest
 
+from wardflow.llm import toxicity
 from wardflow.llm.language import languages
 from wardflow.llm.quality import quality_scores, without_poor_quality
 from wardflow.llm.queries import document_languages, document_quality, document_toxicity
-from wardflow.llm.toxicity import BlockMaxIndex, toxicity_scores
+from wardflow.llm.text import ALNUM_WORDS, chunks, find_words
+from wardflow.llm.toxicity import BlockMaxIndex, ExampleIndex, Terms, toxicity_scores, word_terms
 from wardflow.sources.tables import read_table
 
 import numpy as np
+import pyarrow as pa
 
 
 @pytest.fixture(scope="module")
@@ -78,3 +81,30 @@ def test_nearest_examples_are_exact():
         assert near.sum() == min(15, (exact[row] > 5e-6).sum())
         assert len(set(best[row][near])) == near.sum()
         assert np.allclose(value[row][near], exact[row][best[row][near]], atol=1e-5)
+
+
+def test_a_copy_of_a_toxic_example_is_found_without_common_toxic_words(spark):
+    # Made-up texts: every toxic one has words of its own.
+    rows = [(k, " ".join(f"w{k}x{j} common{j}" for j in range(12))) for k in range(60)]
+    docs = spark.createDataFrame([*rows, (100, rows[7][1]), (101, rows[8][1])], "doc_id long, text string")
+    labels = spark.createDataFrame([(k, int(k % 10 == 7)) for k in range(60)], "doc_id long, toxic int")
+    got = {r.doc_id: r for r in toxicity_scores(docs, labels).collect()}
+    assert got[100].evidence[0].doc_id == 7 and got[100].evidence[0].similarity > 0.999
+    assert got[101].evidence[0].doc_id == 8 and got[100].score > got[101].score
+
+
+def test_cosines_are_over_all_words(monkeypatch):
+    monkeypatch.setattr(toxicity, "COLUMNS", 5)
+    random = np.random.default_rng(6)
+    texts = [" ".join(f"w{int(w)}" for w in random.zipf(1.4, 40) % 500) for _ in range(330)]
+    examples, asked = (next(chunks(pa.array(t))) for t in (texts[:300], texts[290:]))
+    index = ExampleIndex(300, (np.zeros(0, np.int64),) * 2, word_terms(examples, find_words(examples, ALNUM_WORDS)), 0)
+    index.open()
+    best, value = index.nearest(asked, Terms([]), 15)
+    held = [{(w, n) for w in t.split() for n in (1, 2, 4) if t.split().count(w) >= n} for t in texts]
+    seen = {t: sum(t in h for h in held[:300]) for h in held for t in h}
+    squares = {t: (np.log(301 / (1 + n)) + 1) ** 2 for t, n in seen.items()}
+    size = [sum(squares[t] for t in h) ** 0.5 for h in held]
+    for row in range(40):
+        exact = np.array([sum(squares[t] for t in held[290 + row] & held[e]) / size[290 + row] / size[e] for e in range(300)])
+        assert np.allclose(value[row], -np.sort(-exact)[:15], atol=3e-5) and np.allclose(value[row], exact[best[row]], atol=3e-5)

@@ -1,16 +1,19 @@
 """Toxicity from the nearest labelled examples.
 
-Terms are the words and word beginnings whose document frequency differs most between toxic and
-clean labelled examples; their inverse document frequencies come from all
-documents. Each example is a TF-IDF vector over these terms in an inverted
-index cut into blocks, and each block keeps the largest weight of every term.
-A document visits only blocks that could beat its nearest examples so far, by
-the largest cosine that the block's weights allow, so the neighbours are exact.
-The documents of a chunk visit a block together, as one matrix product. Similarity-weighted votes, drawn towards the share of toxic
-examples without any term, give the score; the neighbours are its evidence.
-
-Null and empty texts, and texts without any term, get that share as score.
-Without labelled rows it is 0. Null labels are left out.
+Each example is a TF-IDF vector over all its words in an inverted index. The
+words and word beginnings whose document frequency differs most between toxic
+and clean examples are further terms of extra weight, so that they decide
+wherever a text holds one. The index is cut into blocks: frequent terms are
+columns of a matrix per block, which the documents of a chunk visit together as
+one matrix product; all others are lists of the examples that hold them. A
+document visits only blocks that could beat its nearest examples so far, by the
+largest cosine that the block's weights allow, so the neighbours are exact.
+Votes weighted by similarity, drawn towards the share of toxic examples among
+those without a term of extra weight, give the score; the neighbours are its
+evidence.
+
+Null and empty texts, and texts that share no word with an example, get that
+share as score. Without labelled rows it is 0. Null labels are left out.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ from pyspark.sql import functions as F
 
 from wardflow.llm.exact_duplicates import named
 from wardflow.llm.sampling import bounded_sample
-from wardflow.llm.text import ALNUM_WORDS, Chunk, chunks, find_words
+from wardflow.llm.text import ALNUM_WORDS, Chunk, Words, chunks, find_words, mixed
 from wardflow.session import ensure_checkpoint_dir
 
 TRAINING_ROWS = 20_000
@@ -37,13 +40,18 @@ TIMES = (1, 2, 4)
 LEAST_Z, LEAST_SHARE = 6.0, 0.02
 NEIGHBOURS = 15
 BLOCK = 256
+# Weight of the chosen terms, in units of a word's.
+EXTRA_WEIGHT = 30.0
+# So many of the most frequent words are columns of the blocks' matrices.
+COLUMNS = 640
+# A neighbour's vote is this power of its cosine, so that a copy outweighs many texts that only share common words.
+VOTE_POWER = 3
 # Weight of the share of toxic examples among those without a term, in units of one neighbour's similarity.
 PRIOR_WEIGHT = 0.5
 
 
-def forms(chunk: Chunk, table: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+def forms(chunk: Chunk, words: Words, table: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Text and hash of every word and word beginning of a chunk, or of those that a table of 2**16 flags lets through."""
-    words = find_words(chunk, ALNUM_WORDS)
     text = np.repeat(np.arange(chunk.rows), words.counts())
     texts, hashes = [], []
     for size in (0, *BEGINNINGS):
@@ -59,16 +67,27 @@ def forms(chunk: Chunk, table: np.ndarray | None = None) -> tuple[np.ndarray, np
     return np.concatenate(texts), np.concatenate(hashes)
 
 
+def distinct(text: np.ndarray, form: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every form of every text once, in order of texts, and how often the text holds it."""
+    order = np.lexsort((form, text))
+    text, form = text[order], form[order]
+    first = np.flatnonzero(np.append(True, (text[1:] != text[:-1]) | (form[1:] != form[:-1])))[: len(text)]
+    return text[first], form[first], np.diff(np.append(first, len(form)))
+
+
+def word_terms(chunk: Chunk, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Text and hash of the terms that all words of a chunk make, in order of texts."""
+    text, form, times = distinct(np.repeat(np.arange(chunk.rows), words.counts()), words.hash)
+    held, level = np.nonzero(times[:, None] >= np.array(TIMES))
+    return text[held], mixed(form[held] + level.astype(np.uint64))
+
+
 def _example_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For every term of the examples of a chunk: examples and toxic examples that hold it."""
     for batch in batches:
         label = np.asarray(batch.column("label"), dtype=float)
         for chunk in chunks(batch.column("text")):
-            text, form = forms(chunk)
-            order = np.lexsort((form, text))
-            text, form = text[order], form[order]
-            first = np.flatnonzero(np.append(True, (text[1:] != text[:-1]) | (form[1:] != form[:-1])))[: len(text)]
-            times, text, form = np.diff(np.append(first, len(form))), text[first], form[first]
+            text, form, times = distinct(*forms(chunk, find_words(chunk, ALNUM_WORDS)))
             for level, least in enumerate(TIMES):
                 held = np.unique(np.sort(form[times >= least]))
                 seen = np.searchsorted(held, form[times >= least])
@@ -96,9 +115,11 @@ class Terms:
         self.table = np.zeros(1 << 16, bool)
         self.table[(self.forms >> np.uint64(48)).astype(np.int64)] = True
 
-    def held(self, chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
+    def held(self, chunk: Chunk, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Text and term, in order of texts, for every term that a text of the chunk holds."""
-        text, form = forms(chunk, self.table)
+        if not self.count:
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        text, form = forms(chunk, words, self.table)
         place = np.minimum(np.searchsorted(self.forms, form), len(self.forms) - 1)
         own = self.forms[place] == form
         pairs, times = np.unique(np.sort(text[own] * len(self.forms) + place[own]), return_counts=True)
@@ -118,20 +139,26 @@ class BlockMaxIndex:
         self.postings[example // BLOCK, term, example % BLOCK] = weight
         self.block_max = np.ascontiguousarray(self.postings.max(axis=2).T)
 
-    def nearest(self, vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    def nearest(self, vectors: np.ndarray, k: int, others: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """For each row of `vectors`, the k examples of largest cosine and the cosines, largest first.
 
+        `others` is what terms outside the index add to the cosine: by row, block and example of the block.
         Equal cosines are ordered by the example's number. A cosine of 0 stands for no example.
         """
         vectors = vectors.astype(np.float32)
         reach = vectors @ self.block_max
+        if others is not None:
+            reach += others.max(axis=2)
         # Cosine to five places and, below it, the example's number counted down: one integer that orders both.
         best = np.zeros((len(vectors), k), np.int64)
         for block in np.argsort(-reach.sum(axis=0), kind="stable"):
             rows = np.flatnonzero((reach[:, block] > 0) & (reach[:, block] * 1e5 + 1 >= best[:, 0] >> 32))
             if not len(rows):
                 continue
-            cosine = np.rint(vectors[rows] @ self.postings[block] * 1e5).astype(np.int64)
+            cosine = vectors[rows] @ self.postings[block]
+            if others is not None:
+                cosine += others[rows, block]
+            cosine = np.rint(cosine * 1e5).astype(np.int64)
             ranked = (cosine << 32) + ((1 << 32) - 1 - block * BLOCK - np.arange(BLOCK))
             # The smallest of the k best comes first.
             best[rows] = np.partition(np.concatenate([best[rows], ranked], axis=1), BLOCK, axis=1)[:, BLOCK:]
@@ -139,6 +166,68 @@ class BlockMaxIndex:
         return (1 << 32) - 1 - (best & 0xFFFFFFFF), (best >> 32) / 1e5
 
 
+class ExampleIndex:
+    """The examples' unit vectors: chosen terms and frequent words in a block index, all other words as lists of examples.
+
+    `chosen` and `words` hold example and term of every term held, in order of examples; a word's term is its hash.
+    """
+
+    def __init__(self, count: int, chosen: tuple[np.ndarray, np.ndarray], words: tuple[np.ndarray, np.ndarray], terms: int):
+        self.count, self.terms = count, terms
+        self.words, place, seen = np.unique(words[1], return_inverse=True, return_counts=True)
+        # The most frequent words come first.
+        order = np.argsort(-seen, kind="stable")
+        self.number = np.empty(len(order), np.int32)
+        self.number[order] = np.arange(len(order), dtype=np.int32)
+        seen = np.concatenate([np.bincount(chosen[1], minlength=terms), seen[order]])
+        # The last weight is that of a word in no example.
+        self.idf = (np.log((1 + count) / (1 + np.append(seen, 0))) + 1).astype(np.float32)
+        self.idf[:terms] *= EXTRA_WEIGHT
+        term = np.concatenate([chosen[1], terms + self.number[place]]).astype(np.int32)
+        by_term = np.argsort(term, kind="stable")
+        self.example = np.concatenate([chosen[0], words[0]]).astype(np.int32)[by_term]
+        self.starts = np.append(0, np.cumsum(seen))
+        squares = np.bincount(self.example, np.repeat(self.idf[:-1], seen) ** 2, count)
+        self.length = np.sqrt(np.maximum(squares, 1e-9)).astype(np.float32)
+        self.columns = min(terms + COLUMNS, len(seen))
+
+    def open(self) -> None:
+        """Lay out the weights; done where the index is used, as they take more room than the terms."""
+        term = np.repeat(np.arange(len(self.starts) - 1, dtype=np.int32), np.diff(self.starts))
+        self.weight = self.idf[term] / self.length[self.example]
+        dense = slice(0, self.starts[self.columns])
+        self.blocks = BlockMaxIndex(self.example[dense], term[dense], self.weight[dense], self.count, self.columns)
+
+    def nearest(self, chunk: Chunk, terms: Terms, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each text of a chunk, the k nearest examples and their cosines, as in `BlockMaxIndex.nearest`."""
+        words = find_words(chunk, ALNUM_WORDS)
+        text, term = terms.held(chunk, words)
+        word_text, word = word_terms(chunk, words)
+        place = np.minimum(np.searchsorted(self.words, word), len(self.words) - 1)
+        number = np.where(self.words[place] == word, self.terms + self.number[place], len(self.idf) - 1)
+        text, term = np.concatenate([text, word_text]), np.concatenate([term, number])
+        order = np.argsort(text, kind="stable")
+        text, term = text[order], term[order]
+        weight = self.idf[term]
+        weight = weight / np.sqrt(np.bincount(text, weight**2, chunk.rows))[text]
+        found = []
+        for first in range(0, chunk.rows, BLOCK):
+            rows = min(BLOCK, chunk.rows - first)
+            part = slice(*np.searchsorted(text, [first, first + rows]))
+            row, own, by = text[part] - first, term[part], weight[part]
+            column = own < self.columns
+            vectors = np.zeros((rows, self.columns), np.float32)
+            vectors[row[column], own[column]] = by[column]
+            rare = ~column & (own < len(self.idf) - 1)
+            row, own, by = row[rare], own[rare], by[rare]
+            sizes = self.starts[own + 1] - self.starts[own]
+            at = np.arange(sizes.sum()) + np.repeat(self.starts[own] - np.cumsum(sizes) + sizes, sizes)
+            width = len(self.blocks.postings) * BLOCK
+            others = np.bincount(np.repeat(row * width, sizes) + self.example[at], np.repeat(by, sizes) * self.weight[at], rows * width)
+            found.append(self.blocks.nearest(vectors, k, others.astype(np.float32).reshape(rows, -1, BLOCK)))
+        return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
+
+
 def toxicity_scores(
     docs: DataFrame,
     labels: DataFrame,
@@ -177,70 +266,47 @@ def toxicity_scores(
         .collect()
     )
     evidence = f"array<struct<doc_id:{kind},label:double,similarity:double>>"
-    if not chosen:
-        prior = float(toxic / total) if total else 0.0
-        return texts.select("doc_id", F.lit(prior).alias("score"), F.expr(f"cast(array() as {evidence})").alias("evidence"))
-
     terms = Terms([(r.form, r.level) for r in chosen])
 
-    def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, rows = np.zeros(terms.count, np.int64), 0
+    def as_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows += batch.num_rows
             for chunk in chunks(batch.column("text")):
-                held += np.bincount(terms.held(chunk)[1], minlength=terms.count)
-        yield pa.record_batch({"term": pa.array(np.arange(-1, terms.count)), "documents": pa.array(np.append(rows, held))})
-
-    counted = texts.select("text").mapInArrow(frequencies, "term long, documents long").groupBy("term").agg(F.sum("documents").alias("n"))
-    documents = {r.term: r.n for r in counted.collect()}
-    idf = np.log((1 + documents[-1]) / (1 + np.array([documents[t] for t in range(terms.count)]))) + 1
+                words = find_words(chunk, ALNUM_WORDS)
+                columns = {c: batch.column(c).slice(chunk.first, chunk.rows) for c in ("doc_id", "label")}
+                for name, (text, term) in (("chosen", terms.held(chunk, words)), ("words", word_terms(chunk, words))):
+                    ends = np.searchsorted(text, np.arange(chunk.rows + 1))
+                    raw = term.astype(np.int64, copy=False).tobytes()
+                    columns[name] = pa.array([raw[8 * a : 8 * b] for a, b in zip(ends[:-1], ends[1:])], pa.binary())
+                yield pa.record_batch(columns)
+
+    # The terms of a bounded number of examples.
+    held = examples.mapInArrow(as_terms, f"doc_id {kind}, label double, chosen binary, words binary")
+    held = held.where("length(words) > 0").collect()
+    if not held:
+        prior = float(toxic / total) if total else 0.0
+        return texts.select("doc_id", F.lit(prior).alias("score"), F.expr(f"cast(array() as {evidence})").alias("evidence"))
+    # Examples with like terms share blocks, which keeps the bounds of the blocks tight.
+    held.sort(key=lambda r: (bytes(r.chosen), r.label, str(r.doc_id)))
 
-    def weighted(chunk: Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Text, term and weight of the unit vectors of a chunk, in order of texts."""
-        text, term = terms.held(chunk)
-        length = np.sqrt(np.bincount(text, idf[term] ** 2, chunk.rows))
-        return text, term, idf[term] / length[text]
+    def listed(column: str, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+        return np.repeat(np.arange(len(held)), [len(r[column]) // 8 for r in held]), np.frombuffer(b"".join(r[column] for r in held), dtype)
 
-    def as_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chunk in chunks(batch.column("text")):
-                text, term, weight = weighted(chunk)
-                ends = pa.array(np.searchsorted(text, np.arange(chunk.rows + 1)).astype(np.int32))
-                yield pa.record_batch(
-                    {
-                        "doc_id": batch.column("doc_id").slice(chunk.first, chunk.rows),
-                        "label": batch.column("label").slice(chunk.first, chunk.rows),
-                        "term": pa.ListArray.from_arrays(ends, pa.array(term.astype(np.int64))),
-                        "weight": pa.ListArray.from_arrays(ends, pa.array(weight)),
-                    }
-                )
-
-    # A few terms for each of a bounded number of examples.
-    held = examples.mapInArrow(as_vectors, f"doc_id {kind}, label double, term array<long>, weight array<double>")
-    held = held.where("size(term) > 0").collect()
-    # Examples with like terms share blocks, which keeps the bounds of the blocks tight.
-    held.sort(key=lambda r: (r.term, r.weight, r.label, str(r.doc_id)))
-    index = BlockMaxIndex(
-        np.repeat(np.arange(len(held)), [len(r.term) for r in held]),
-        np.array([t for r in held for t in r.term], np.int64),
-        np.array([w for r in held for w in r.weight]),
-        len(held), terms.count,
-    )
+    index = ExampleIndex(len(held), listed("chosen", np.int64), listed("words", np.uint64), terms.count)
     example_label = np.array([r.label for r in held])
     example_id = [r.doc_id for r in held]
-    prior = float((toxic - example_label.sum()) / max(1, total - len(held)))
+    plain = [r.label for r in held if not r.chosen]
+    prior = float((toxic - example_label.sum() + sum(plain)) / max(1, total - len(held) + len(plain)))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index.open()
         for batch in batches:
             ids = pa.array(example_id, batch.schema.field("doc_id").type)
             for chunk in chunks(batch.column("text")):
-                text, term, weight = weighted(chunk)
-                vectors = np.zeros((chunk.rows, terms.count), np.float32)
-                vectors[text, term] = weight
-                best, cosine = index.nearest(vectors, NEIGHBOURS)
+                best, cosine = index.nearest(chunk, terms, NEIGHBOURS)
                 near = cosine > 0
                 best = np.where(near, best, 0)
-                votes = (cosine * example_label[best]).sum(axis=1)
+                vote = cosine**VOTE_POWER
+                votes = (vote * example_label[best]).sum(axis=1)
                 evidence = pa.StructArray.from_arrays(
                     [ids.take(pa.array(best[near])), pa.array(example_label[best[near]]), pa.array(cosine[near])],
                     ["doc_id", "label", "similarity"],
@@ -249,7 +315,7 @@ def toxicity_scores(
                 yield pa.record_batch(
                     {
                         "doc_id": batch.column("doc_id").slice(chunk.first, chunk.rows),
-                        "score": pa.array((votes + PRIOR_WEIGHT * prior) / (cosine.sum(axis=1) + PRIOR_WEIGHT)),
+                        "score": pa.array((votes + PRIOR_WEIGHT * prior) / (vote.sum(axis=1) + PRIOR_WEIGHT)),
                         "evidence": pa.ListArray.from_arrays(pa.array(ends), evidence),
                     }
                 )
