@@ -98,7 +98,8 @@ def test_cosines_are_over_all_words(monkeypatch):
     random = np.random.default_rng(6)
     texts = [" ".join(f"w{int(w)}" for w in random.zipf(1.4, 40) % 500) for _ in range(330)]
     examples, asked = (next(chunks(pa.array(t))) for t in (texts[:300], texts[290:]))
-    index = ExampleIndex(300, (np.zeros(0, np.int64),) * 2, word_terms(examples, find_words(examples, ALNUM_WORDS)), 0)
+    text, word = word_terms(examples, find_words(examples, ALNUM_WORDS))
+    index = ExampleIndex((np.zeros(0, np.int64),) * 2, np.split(word, np.searchsorted(text, np.arange(1, 300))), 0)
     index.open()
     best, value = index.nearest(asked, Terms([]), 15)
     held = [{(w, n) for w in t.split() for n in (1, 2, 4) if t.split().count(w) >= n} for t in texts]

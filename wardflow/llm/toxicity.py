@@ -169,42 +169,57 @@ class BlockMaxIndex:
 class ExampleIndex:
     """The examples' unit vectors: chosen terms and frequent words in a block index, all other words as lists of examples.
 
-    `chosen` and `words` hold example and term of every term held, in order of examples; a word's term is its hash.
+    `chosen` holds example and term of every chosen term held, `words` the hashes of each example's word terms.
     """
 
-    def __init__(self, count: int, chosen: tuple[np.ndarray, np.ndarray], words: tuple[np.ndarray, np.ndarray], terms: int):
-        self.count, self.terms = count, terms
-        self.words, place, seen = np.unique(words[1], return_inverse=True, return_counts=True)
-        # The most frequent words come first.
-        order = np.argsort(-seen, kind="stable")
-        self.number = np.empty(len(order), np.int32)
-        self.number[order] = np.arange(len(order), dtype=np.int32)
-        seen = np.concatenate([np.bincount(chosen[1], minlength=terms), seen[order]])
-        # The last weight is that of a word in no example.
-        self.idf = (np.log((1 + count) / (1 + np.append(seen, 0))) + 1).astype(np.float32)
+    def __init__(self, chosen: tuple[np.ndarray, np.ndarray], words: list[np.ndarray], terms: int):
+        self.count, self.terms = len(words), terms
+        # Hash and, in the low bits, example: sorted in place, as all words of all examples take much room.
+        self.bits = np.uint64(self.count.bit_length())
+        held, at = np.empty(sum(map(len, words)), np.uint64), 0
+        for example, own in enumerate(words):
+            held[at : at + len(own)] = own >> self.bits << self.bits | np.uint64(example)
+            at += len(own)
+        held.sort()
+        by_term = np.argsort(chosen[1], kind="stable")
+        self.example = np.concatenate([chosen[0][by_term].astype(np.int32), (held & ((np.uint64(1) << self.bits) - np.uint64(1))).astype(np.int32)])
+        held >>= self.bits
+        first = np.flatnonzero(np.append(True, held[1:] != held[:-1]))
+        self.words, seen = held[first], np.diff(np.append(first, len(held)))
+        del held
+        frequent = terms + np.sort(np.argsort(-seen, kind="stable")[:COLUMNS])
+        seen = np.concatenate([np.bincount(chosen[1], minlength=terms), seen])
+        # The last entry stands for a word in no example.
+        self.idf = (np.log((1 + self.count) / (1 + np.append(seen, 0))) + 1).astype(np.float32)
         self.idf[:terms] *= EXTRA_WEIGHT
-        term = np.concatenate([chosen[1], terms + self.number[place]]).astype(np.int32)
-        by_term = np.argsort(term, kind="stable")
-        self.example = np.concatenate([chosen[0], words[0]]).astype(np.int32)[by_term]
+        self.column = np.full(len(self.idf), -1, np.int32)
+        self.columns = np.append(np.arange(terms), frequent)
+        self.column[self.columns] = np.arange(len(self.columns))
         self.starts = np.append(0, np.cumsum(seen))
-        squares = np.bincount(self.example, np.repeat(self.idf[:-1], seen) ** 2, count)
+        square, squares = np.repeat(self.idf[:-1] ** 2, seen), np.zeros(self.count)
+        for at in range(0, len(square), 1 << 20):
+            squares += np.bincount(self.example[at : at + (1 << 20)], square[at : at + (1 << 20)], self.count)
         self.length = np.sqrt(np.maximum(squares, 1e-9)).astype(np.float32)
-        self.columns = min(terms + COLUMNS, len(seen))
+
+    def postings(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The examples that hold each of the terms, one after another, and how many hold each."""
+        sizes = self.starts[terms + 1] - self.starts[terms]
+        return self.example[np.arange(sizes.sum()) + np.repeat(self.starts[terms] - np.cumsum(sizes) + sizes, sizes)], sizes
 
     def open(self) -> None:
-        """Lay out the weights; done where the index is used, as they take more room than the terms."""
-        term = np.repeat(np.arange(len(self.starts) - 1, dtype=np.int32), np.diff(self.starts))
-        self.weight = self.idf[term] / self.length[self.example]
-        dense = slice(0, self.starts[self.columns])
-        self.blocks = BlockMaxIndex(self.example[dense], term[dense], self.weight[dense], self.count, self.columns)
+        """Lay out the blocks; done where the index is used, as they take more room than the lists."""
+        example, sizes = self.postings(self.columns)
+        weight = np.repeat(self.idf[self.columns], sizes) / self.length[example]
+        self.blocks = BlockMaxIndex(example, np.repeat(np.arange(len(sizes)), sizes), weight, self.count, len(sizes))
 
     def nearest(self, chunk: Chunk, terms: Terms, k: int) -> tuple[np.ndarray, np.ndarray]:
         """For each text of a chunk, the k nearest examples and their cosines, as in `BlockMaxIndex.nearest`."""
         words = find_words(chunk, ALNUM_WORDS)
         text, term = terms.held(chunk, words)
         word_text, word = word_terms(chunk, words)
+        word = word >> self.bits
         place = np.minimum(np.searchsorted(self.words, word), len(self.words) - 1)
-        number = np.where(self.words[place] == word, self.terms + self.number[place], len(self.idf) - 1)
+        number = np.where(self.words[place] == word, self.terms + place, len(self.idf) - 1)
         text, term = np.concatenate([text, word_text]), np.concatenate([term, number])
         order = np.argsort(text, kind="stable")
         text, term = text[order], term[order]
@@ -215,15 +230,14 @@ class ExampleIndex:
             rows = min(BLOCK, chunk.rows - first)
             part = slice(*np.searchsorted(text, [first, first + rows]))
             row, own, by = text[part] - first, term[part], weight[part]
-            column = own < self.columns
-            vectors = np.zeros((rows, self.columns), np.float32)
-            vectors[row[column], own[column]] = by[column]
-            rare = ~column & (own < len(self.idf) - 1)
-            row, own, by = row[rare], own[rare], by[rare]
-            sizes = self.starts[own + 1] - self.starts[own]
-            at = np.arange(sizes.sum()) + np.repeat(self.starts[own] - np.cumsum(sizes) + sizes, sizes)
+            column = self.column[own]
+            dense, rare = column >= 0, (column < 0) & (own < len(self.idf) - 1)
+            vectors = np.zeros((rows, len(self.columns)), np.float32)
+            vectors[row[dense], column[dense]] = by[dense]
+            example, sizes = self.postings(own[rare])
             width = len(self.blocks.postings) * BLOCK
-            others = np.bincount(np.repeat(row * width, sizes) + self.example[at], np.repeat(by, sizes) * self.weight[at], rows * width)
+            added = np.repeat(by[rare] * self.idf[own[rare]], sizes) / self.length[example]
+            others = np.bincount(np.repeat(row[rare] * width, sizes) + example, added, rows * width)
             found.append(self.blocks.nearest(vectors, k, others.astype(np.float32).reshape(rows, -1, BLOCK)))
         return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
 
@@ -288,14 +302,14 @@ def toxicity_scores(
     # Examples with like terms share blocks, which keeps the bounds of the blocks tight.
     held.sort(key=lambda r: (bytes(r.chosen), r.label, str(r.doc_id)))
 
-    def listed(column: str, dtype: type) -> tuple[np.ndarray, np.ndarray]:
-        return np.repeat(np.arange(len(held)), [len(r[column]) // 8 for r in held]), np.frombuffer(b"".join(r[column] for r in held), dtype)
-
-    index = ExampleIndex(len(held), listed("chosen", np.int64), listed("words", np.uint64), terms.count)
+    chosen_terms = np.frombuffer(b"".join(r.chosen for r in held), np.int64)
+    chosen_by = np.repeat(np.arange(len(held)), [len(r.chosen) // 8 for r in held])
+    index = ExampleIndex((chosen_by, chosen_terms), [np.frombuffer(r.words, np.uint64) for r in held], terms.count)
     example_label = np.array([r.label for r in held])
     example_id = [r.doc_id for r in held]
     plain = [r.label for r in held if not r.chosen]
     prior = float((toxic - example_label.sum() + sum(plain)) / max(1, total - len(held) + len(plain)))
+    del held
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index.open()
