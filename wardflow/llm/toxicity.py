@@ -40,6 +40,8 @@ TIMES = (1, 2, 4)
 LEAST_Z, LEAST_SHARE = 6.0, 0.02
 NEIGHBOURS = 15
 BLOCK = 256
+# Texts compared at once; each takes room for a cosine with every example.
+TEXTS = 64
 # Weight of the chosen terms, in units of a word's.
 EXTRA_WEIGHT = 30.0
 # So many of the most frequent words are columns of the blocks' matrices.
@@ -226,8 +228,8 @@ class ExampleIndex:
         weight = self.idf[term]
         weight = weight / np.sqrt(np.bincount(text, weight**2, chunk.rows))[text]
         found = []
-        for first in range(0, chunk.rows, BLOCK):
-            rows = min(BLOCK, chunk.rows - first)
+        for first in range(0, chunk.rows, TEXTS):
+            rows = min(TEXTS, chunk.rows - first)
             part = slice(*np.searchsorted(text, [first, first + rows]))
             row, own, by = text[part] - first, term[part], weight[part]
             column = self.column[own]
