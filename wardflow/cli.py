@@ -19,7 +19,7 @@ if __package__ in (None, ""):
 
 from pyspark.sql import SparkSession
 
-from wardflow.plans import cohort, evaluation, ingest, quality, training
+from wardflow.plans import cohort, course, evaluation, ingest, quality, training
 from wardflow.session import SESSION_CONF, ensure_checkpoint_dir
 from wardflow.sources.sinks import publish
 
@@ -35,6 +35,8 @@ WRITING_JOBS = {
     "score_unlabelled_stays": training.score_unlabelled_stays,
     "fit_outcome_model": training.fit_outcome_model,
     "holdout_roc_report": training.holdout_roc_report,
+    "measure_overlap_estimates": quality.measure_overlap_estimates,
+    "ingest_json_exports": ingest.ingest_json_exports,
 }
 
 
@@ -77,6 +79,11 @@ REPORTING_JOBS = {
     "vital_means_by_outcome": quality.vital_means_by_outcome,
     "approx_vital_quantiles": quality.approx_vital_quantiles,
     "approx_stays_per_measure": quality.approx_stays_per_measure,
+    "labs_with_latest_vitals": course.labs_with_latest_vitals,
+    "low_pressure_periods": course.low_pressure_periods,
+    "monitoring_episodes": course.monitoring_episodes,
+    "wide_table_changes": course.wide_table_changes,
+    "matched_controls": course.matched_controls,
 }
 
 
@@ -84,7 +91,7 @@ def main(argv: list[str] | None = None) -> int:
     jobs = {**REPORTING_JOBS, **WRITING_JOBS}
     parser = argparse.ArgumentParser(description="Run one wardflow job.")
     parser.add_argument("job", choices=sorted(jobs))
-    parser.add_argument("data_dir", help="folder holding the input tables as <name>.parquet")
+    parser.add_argument("data_dir", help="folder holding the input tables as <name>.parquet, or the JSON lines to ingest")
     parser.add_argument("--out", help="folder for the job's outputs")
     args = parser.parse_args(argv)
 

@@ -18,6 +18,7 @@ from wardflow.functions import chart_number, squeeze
 from wardflow.operators import features as feat
 from wardflow.operators import reshape
 from wardflow.plans.cohort import stay_summary_of, wide_table_of
+from wardflow.plans.outputs import saved_table
 from wardflow.sources import tables
 
 K = presets.KEY
@@ -185,12 +186,17 @@ def top_stays_by_rows(spark: SparkSession, data_dir: str, top: int = 20) -> Data
     return leaders.select(rank.cast("int").alias("rank"), K, "n_records", (F.col("n_records") / total).alias("share"))
 
 
+def usable_values() -> list[tuple[str, F.Column]]:
+    """Each averaged measure with the condition that a row has a usable value of it."""
+    chart = chart_number("nursingchartvalue")
+    labs = [(lab, (F.col("labname") == lab) & F.col("labresult").isNotNull()) for lab in presets.LABS]
+    return labs + [(v, (F.col(VITAL_NAME) == v) & chart.isNotNull()) for v in presets.VITALS]
+
+
 def measure_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of wide-table stays with at least one usable value of each of the twelve averaged measures."""
     rows = reshape.drop_sentinel_rows(reshape.keyed(tables.observations(spark, data_dir)))
-    chart = chart_number("nursingchartvalue")
-    measures = [(lab, (F.col("labname") == lab) & F.col("labresult").isNotNull()) for lab in presets.LABS]
-    measures += [(v, (F.col(VITAL_NAME) == v) & chart.isNotNull()) for v in presets.VITALS]
+    measures = usable_values()
     per_stay = rows.groupBy(K).agg(*[F.max(F.coalesce(c, F.lit(False)).cast("int")).alias(f"_m{i}") for i, (_, c) in enumerate(measures)])
     totals = per_stay.agg(
         F.count(F.lit(1)).alias("_stays"), *[F.sum(f"_m{i}").alias(f"_m{i}") for i in range(len(measures))]
@@ -306,3 +312,34 @@ def cohort_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         [feat.typed_features(wide_table_of(read(spark, data_dir))).withColumn("cohort", F.lit(c)) for c, read in cohorts.items()],
     )
     return feat.feature_drift(typed, "cohort", *cohorts)
+
+
+def measure_summaries(obs: DataFrame) -> DataFrame:
+    """One sketch per averaged measure of the stays that have a usable value of it, of 128 KB at most."""
+    rows = reshape.drop_sentinel_rows(reshape.keyed(obs))
+    sketches = [F.theta_sketch_agg(F.when(usable, F.col(K)), SKETCH_BITS).alias(f"_s{i}") for i, (_, usable) in enumerate(usable_values())]
+    named = [F.struct(F.lit(name).alias("measure"), F.col(f"_s{i}").alias("stays")) for i, (name, _) in enumerate(usable_values())]
+    return rows.agg(*sketches).select(F.inline(F.array(*named)))
+
+
+def measure_overlaps(summaries: DataFrame) -> DataFrame:
+    """Estimated number of stays that have both, and either, of each pair of measures, from their summaries alone.
+
+    The standard error is under 1 % of the stays that have either; counts below 16,384 are exact.
+    """
+    a = summaries.select(F.col("measure").alias("measure_a"), F.col("stays").alias("a"))
+    b = summaries.select(F.col("measure").alias("measure_b"), F.col("stays").alias("b"))
+    # A dozen rows on each side.
+    pairs = a.join(F.broadcast(b), F.col("measure_a") < F.col("measure_b"))
+    return pairs.select(
+        "measure_a",
+        "measure_b",
+        F.theta_sketch_estimate(F.theta_intersection("a", "b")).alias("n_both"),
+        F.theta_sketch_estimate(F.theta_union("a", "b", SKETCH_BITS)).alias("n_either"),
+    )
+
+
+def measure_overlap_estimates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stays shared by each pair of averaged measures, estimated from stored summaries."""
+    stored = saved_table(spark, measure_summaries(tables.observations(spark, data_dir)), "measure_summaries", out_dir)
+    return measure_overlaps(stored)
