@@ -12,6 +12,7 @@ from wardflow.llm.decontamination import contamination
 from wardflow.llm.exact_duplicates import duplicate_classes
 from wardflow.llm.language import languages
 from wardflow.llm.near_duplicates import near_duplicate_classes
+from wardflow.llm.nearest_vectors import nearest_vectors
 from wardflow.llm.packing import packed_pieces
 from wardflow.llm.pseudonyms import pseudonymise
 from wardflow.llm.quality import quality_scores
@@ -143,3 +144,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth vector, by id."""
+    return nearest_vectors(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
