@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import math
+import re
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from wardflow.llm.nearest_vectors import nearest_vectors
-from wardflow.llm.queries import nearest_embeddings
+from wardflow.llm.queries import benchmark_search, nearest_embeddings
+from wardflow.llm.ranked_search import ranked_documents
 
 
 def _brute_force(rows, asks, k):
@@ -47,3 +52,48 @@ def test_nearest_of_stored_vectors(spark, data_root, tables):
     found = nearest_embeddings(spark, str(data_root / tables))
     assert found.columns == ["query_id", "rank", "vec_id", "score"]
     assert _rounded(found) == sorted(_brute_force(rows, lambda i: i % 100 == 0, 10))
+
+
+TERM = re.compile(rb"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
+
+
+def _terms(text):
+    return [] if text is None else TERM.findall(re.sub(rb"[A-Z]", lambda m: m[0].lower(), text.encode()))
+
+
+def _best_documents(docs, items, best):
+    """item, rank, document and score, by scoring every document."""
+    held = [(i, Counter(t)) for i, t in ((i, _terms(text)) for i, text in docs) if t]
+    n_docs, n_terms = len(held), sum(c.total() for _, c in held)
+    holding = Counter(t for _, c in held for t in c)
+    for item in {i for i, _ in items}:
+        terms = Counter(_terms(min((t for i, t in items if i == item and t is not None), default=None)))
+        scores = []
+        for i, uses in held:
+            m = 75 + 25 * uses.total() * n_docs // n_terms
+            weight = lambda t: math.floor(1000 * math.log((2 * n_docs + 2) / (2 * holding[t] + 1)))
+            score = sum(n * weight(t) * (10**9 * uses[t] // (1000 * uses[t] + 12 * m)) for t, n in terms.items() if t in uses)
+            if score and i is not None:
+                scores.append((-score, i))
+        for rank, (score, i) in enumerate(sorted(scores)[:best]):
+            yield item, rank + 1, i, -score
+
+
+@pytest.mark.parametrize("query_chars", [1 << 18, 300])
+def test_best_of_odd_documents(spark, documents, odd_documents, query_chars):
+    items = [(k, odd_documents[k][1]) for k in (0, 4, 9, 15)] + [(20, "Ban KEL é ñ it it"), (21, None), (22, "..."), (None, "one"), (23, "one")]
+    items += [items[0], (24, "unheard of")]
+    queries = spark.createDataFrame([(*i, "x") for i in items], "item_id long, text string, doc_id string")
+    found = ranked_documents(documents, queries, best=5, query_chars=query_chars)
+    assert Counter(map(tuple, found.collect())) == Counter(_best_documents(odd_documents, items, 5))
+    assert ranked_documents(documents.limit(0), queries).count() == 0
+    assert ranked_documents(documents, queries.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_best_of_stored_documents(spark, data_root, tables):
+    read = lambda name, *columns: list(map(tuple, spark.read.parquet(f"{data_root}/{tables}/{name}.parquet").select(*columns).collect()))
+    expected = _best_documents(read("documents", "doc_id", "text"), read("benchmark", "item_id", "text"), 20)
+    found = benchmark_search(spark, str(data_root / tables))
+    assert dict(found.dtypes) == {"item_id": "bigint", "rank": "int", "doc_id": "bigint", "score": "bigint"}
+    assert Counter(map(tuple, found.collect())) == Counter(expected)

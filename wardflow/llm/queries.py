@@ -16,6 +16,7 @@ from wardflow.llm.nearest_vectors import nearest_vectors
 from wardflow.llm.packing import packed_pieces
 from wardflow.llm.pseudonyms import pseudonymise
 from wardflow.llm.quality import quality_scores
+from wardflow.llm.ranked_search import ranked_documents
 from wardflow.llm.repeated_text import without_repeats
 from wardflow.llm.toxicity import toxicity_scores
 from wardflow.sources.tables import read_table
@@ -149,3 +150,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest other vectors of every hundredth vector, by id."""
     return nearest_vectors(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that score highest for each benchmark item."""
+    return ranked_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
