@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.llm.chat import read_loss, read_turns, reply_examples
+from wardflow.llm.collocations import collocations
 from wardflow.llm.decontamination import contamination
 from wardflow.llm.exact_duplicates import duplicate_classes
 from wardflow.llm.language import languages
@@ -155,3 +156,8 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty documents that score highest for each benchmark item."""
     return ranked_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words occur together most, against how often they occur apart."""
+    return collocations(read_table(spark, data_dir, "documents"))
