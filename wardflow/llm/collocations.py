@@ -38,7 +38,7 @@ BREAKS[[*b".,;:!?", *range(10, 14)]] = True
 PHRASE_WORDS = byte_classes([b for b in range(256) if b not in (9, 32) and not BREAKS[b]])
 # The byte 0 is a word character too; it folds to a value that no other byte has in UTF-8.
 PHRASE_WORDS[0] = 255
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 4 << 20
 # Suffixes in a group, about, and the size from which a word is very common, as a share of all words but this at least.
 GROUP, COMMON_SHARE, COMMON = 2_000_000, 1e-6, 1_000_000
 # Partitions of so few pointers are ordered at once.
@@ -166,7 +166,8 @@ def frequent_phrases(texts: DataFrame, frequent: np.ndarray, common: np.ndarray,
         return pa.table({**{name: pa.array(row) for name, row in zip("abc", found)}, "f": pa.array(np.append(uses, times[kept]))})
 
     suffixes = texts.mapInArrow(sort_own, "route long, keys binary, sizes binary")
-    found = suffixes.groupBy("route").applyInArrow(sort_group, "a long, b long, c long, f long")
+    # As many tasks as groups, so that no task holds more than its share however large the input is.
+    found = suffixes.repartition(routes, "route").groupBy("route").applyInArrow(sort_group, "a long, b long, c long, f long")
     return found.groupBy("a", "b", "c").agg(F.sum("f").alias("f")).where(F.col("f") >= least)
 
 
