@@ -5,15 +5,18 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from wardflow.llm.chat import END, START, read_loss, read_turns, reply_examples
-from wardflow.llm.packing import best_cuts, packed_pieces
+from wardflow.llm.packing import best_cuts, cut_candidates, packed_pieces
 from wardflow.llm.pseudonyms import Feistel, luhn_digit, pseudonymise, pseudonymised
+from wardflow.llm.text import ALNUM_WORDS, chunks, find_words
 from wardflow.llm.tokens import TextEncoder
 
 
@@ -47,6 +50,11 @@ def test_packing_is_lossless_and_tight(documents, no_documents, odd_documents, t
     expected = Counter((i, len(tokenizer.encode(t or "", add_special_tokens=False).ids) + 1) for i, t in odd_documents)
     assert sum(p.length for p in pieces) == sum(size * n for (_, size), n in expected.items())
     assert {(p.doc_id, p.doc_tokens) for p in pieces} == set(expected)
+    # The pieces of each document hold its ids in order. Rows that share an id are told apart by their length here.
+    ids = {(i, len(e)): e for i, e in ((i, tokenizer.encode(t or "", add_special_tokens=False).ids + [1]) for i, t in odd_documents)}
+    for p in pieces:
+        own = ids[p.doc_id, p.doc_tokens][p.start : p.start + p.length]
+        assert np.frombuffer(p.ids, "<u4").tolist() == own
     assert packed_pieces(no_documents, tokenizer_file).count() == 0
 
 
@@ -177,3 +185,34 @@ def test_feistel_is_a_permutation():
         values = [feistel.permute(v, size, "t") for v in range(size)]
         assert sorted(values) == list(range(size))
         assert [feistel.permute(v, size, "t", back=True) for v in values] == list(range(size))
+
+
+def _alike(bits: int) -> tuple[str, str]:
+    """Two different words that polynomial hashes modulo a power of two confuse: a sequence of a and b, and its swap."""
+    word = "".join("ab"[k.bit_count() % 2] for k in range(1 << bits))
+    return word, word.translate(str.maketrans("ab", "ba"))
+
+
+def test_long_words_stay_apart(tokenizer_file):
+    a, b = _alike(12)
+    words = find_words(next(chunks(pa.array([f"{a} {b} {a}"]))), ALNUM_WORDS)
+    assert words.hash[0] == words.hash[2] != words.hash[1]
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    ids, ends, _ = next(TextEncoder(tokenizer_file).encode([a, b], 1))
+    assert [i.tolist() for i in np.split(ids, ends[:-1])] == [tokenizer.encode(t, add_special_tokens=False).ids + [1] for t in (a, b)]
+
+
+def test_long_text_without_values_is_quick():
+    start = time.perf_counter()
+    text = "a1" * 200_000
+    assert pseudonymised(text, Feistel("key")) == (text, [])
+    assert time.perf_counter() - start < 5
+
+
+def test_sentences_are_cut_only_where_no_boundary_is_near():
+    """Made-up boundaries: sentences of up to 200 tokens, then one of 9,000."""
+    sentences = np.cumsum(np.random.default_rng(2).integers(5, 200, 400))
+    total = int(sentences[-1]) + 9000
+    cuts = best_cuts(*cut_candidates(total, np.array([total]), sentences), 2048)
+    assert all(c in sentences or c > sentences[-1] for c in cuts)
+    assert max(np.diff([0, *cuts])) <= 2048

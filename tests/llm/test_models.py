@@ -109,3 +109,13 @@ def test_cosines_are_over_all_words(monkeypatch):
     for row in range(40):
         exact = np.array([sum(squares[t] for t in held[290 + row] & held[e]) / size[290 + row] / size[e] for e in range(300)])
         assert np.allclose(value[row], -np.sort(-exact)[:15], atol=3e-5) and np.allclose(value[row], exact[best[row]], atol=3e-5)
+
+
+def test_short_texts_and_equal_examples(spark):
+    """Made-up short texts without a repeated word, in one-row partitions; equal examples with different labels."""
+    rows = [(k, "you are a nice person") for k in range(41)] + [(50, "quite another line"), (51, "gone fishing")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(20)
+    labels = spark.createDataFrame([(k, k % 2) for k in range(40)] + [(50, 0), (51, 0)], "doc_id long, toxic int")
+    scores = {r.doc_id: r for r in toxicity_scores(docs, labels).collect()}
+    assert 0.45 <= scores[40].score <= 0.55 and scores[50].score < 0.2
+    assert [(e.doc_id, e.label) for e in scores[40].evidence] == [(0, 0.5)]

@@ -2,7 +2,7 @@
 
 Each task lays its documents end to end in their order and chooses the cuts
 between sequences by dynamic programming: a cut may fall after a document,
-after a sentence, or, in stretches without either, every few tokens. The cost
+after a sentence, or, in long stretches without either, every few tokens. The cost
 of a sequence is its padding plus a penalty for where it ends; the cheapest
 earlier cut within reach comes from a monotone queue, so the work is linear.
 What is left at the end of a task is cut into powers of two, which need no padding.
@@ -27,9 +27,9 @@ from wardflow.llm.exact_duplicates import named
 LENGTH = 2048
 END_ID = 1
 # Penalties in tokens of padding for ending a sequence after a document, a sentence, or within one.
-AFTER_DOCUMENT, AFTER_SENTENCE, WITHIN_SENTENCE = 0, 1, 2
-# Longest stretch of tokens without a possible cut.
-STRIDE = 16
+AFTER_DOCUMENT, AFTER_SENTENCE, WITHIN_SENTENCE = 0, 1, 64
+# Only stretches of more tokens than this without a boundary may be cut inside, every so many tokens.
+LONG_STRETCH, STRIDE = 256, 16
 # Tokens cut at once.
 BLOCK = 1 << 20
 
@@ -39,7 +39,7 @@ def cut_candidates(total: int, documents: np.ndarray, sentences: np.ndarray) ->
     natural = np.union1d(documents, sentences)
     bounds = np.concatenate([[0], natural, [total]])
     gaps = np.diff(bounds)
-    extra = np.maximum(gaps - 1, 0) // STRIDE
+    extra = np.where(gaps > LONG_STRETCH, (gaps - 1) // STRIDE, 0)
     steps = np.arange(extra.sum()) - np.repeat(np.cumsum(extra) - extra, extra) + 1
     forced = np.repeat(bounds[:-1], extra) + steps * STRIDE
     at = np.union1d(np.concatenate([natural, forced]), [total])

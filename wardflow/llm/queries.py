@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -126,13 +127,14 @@ def conversation_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Session setting with the secret key of pseudonyms.
+# Session setting with the secret key of pseudonyms. Without it, each call makes a key of its own, which nobody
+# knows: its pseudonyms cannot be reversed, and differ from those of other calls.
 PSEUDONYM_KEY_CONF = "wardflow.pseudonyms.key"
 
 
 def pseudonymous_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents with personal data replaced by pseudonyms, and where they are."""
-    return pseudonymise(read_table(spark, data_dir, "documents"), spark.conf.get(PSEUDONYM_KEY_CONF, "unset"))
+    return pseudonymise(read_table(spark, data_dir, "documents"), spark.conf.get(PSEUDONYM_KEY_CONF, None) or secrets.token_hex())
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

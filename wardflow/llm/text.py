@@ -7,6 +7,7 @@ per text is a few array operations however the text is cut.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -60,6 +61,19 @@ class PrefixHash:
         return mixed((self.sums[end] - self.sums[start]) * shift[start] + (end - start).astype(np.uint64))
 
 
+# Different sequences of a few hundred codes or more can be built to have equal hashes in `PrefixHash`.
+LONG_RANGE = 256
+
+
+def range_hashes(hashes: PrefixHash, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hashes of the ranges of `data` that `hashes` was made from; long ranges are hashed by their own bytes."""
+    found = hashes.ranges(start, end)
+    for k in np.flatnonzero(end - start > LONG_RANGE).tolist():
+        digest = hashlib.blake2b(data[start[k] : end[k]].tobytes(), digest_size=8).digest()
+        found[k] = int.from_bytes(digest, "little")
+    return found
+
+
 @dataclass
 class Chunk:
     """Whole texts of the rows `first` to `first + len(offsets) - 1` of a batch."""
@@ -135,7 +149,7 @@ def find_words(chunk: Chunk, classes: np.ndarray) -> Words:
     start = np.flatnonzero(inside & ~before)
     end = np.flatnonzero(inside & ~after) + 1
     bytes_hash = PrefixHash(BYTE_CODES[folded])
-    return Words(start, end, bytes_hash.ranges(start, end), np.searchsorted(start, chunk.offsets), bytes_hash)
+    return Words(start, end, range_hashes(bytes_hash, folded, start, end), np.searchsorted(start, chunk.offsets), bytes_hash)
 
 
 def grams(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:

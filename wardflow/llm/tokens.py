@@ -17,7 +17,7 @@ import regex
 import tiktoken
 from tokenizers import Tokenizer
 
-from wardflow.llm.text import PrefixHash, mixed
+from wardflow.llm.text import PrefixHash, mixed, range_hashes
 
 LETTER, NUMBER, OTHER, SPACE, EDGE = 0, 1, 2, 3, 4
 # Pre-tokens remembered by one worker before it starts afresh.
@@ -146,7 +146,7 @@ class TextEncoder:
         start = pretokens(points, kinds)
         end = np.append(start[1:], len(points))
         is_edge = kinds[start] == EDGE
-        keys = PrefixHash(mixed(points.astype(np.uint64) + np.uint64(1))).ranges(start, end)
+        keys = range_hashes(PrefixHash(mixed(points.astype(np.uint64) + np.uint64(1))), points, start, end)
         distinct, first, which = np.unique(keys, return_index=True, return_inverse=True)
         slots = [self.known.get(k, -1) for k in distinct.tolist()]
         new = [k for k, slot in enumerate(slots) if slot < 0]

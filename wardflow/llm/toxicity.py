@@ -98,7 +98,7 @@ def _example_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                         "form": pa.array(held.view(np.int64)),
                         "level": pa.array(np.full(len(held), level, np.int32)),
                         "seen": pa.array(np.bincount(seen, minlength=len(held)).astype(float)),
-                        "toxic": pa.array(np.bincount(seen, label[chunk.first + text[times >= least]], len(held))),
+                        "toxic": pa.array(np.bincount(seen, label[chunk.first + text[times >= least]], len(held)).astype(float)),
                     }
                 )
 
@@ -296,8 +296,10 @@ def toxicity_scores(
                 yield pa.record_batch(columns)
 
     # The terms of a bounded number of examples.
-    held = examples.mapInArrow(as_terms, f"doc_id {kind}, label double, chosen binary, words binary")
-    held = held.where("length(words) > 0").collect()
+    held = examples.mapInArrow(as_terms, f"doc_id {kind}, label double, chosen binary, words binary").where("length(words) > 0")
+    # Examples with the same terms are one entry, so that their order doesn't decide which of them are nearest.
+    held = held.groupBy("chosen", "words").agg(F.min("doc_id").alias("doc_id"), F.avg("label").alias("label"), F.count("label").alias("copies"))
+    held = held.collect()
     if not held:
         prior = float(toxic / total) if total else 0.0
         return texts.select("doc_id", F.lit(prior).alias("score"), F.expr(f"cast(array() as {evidence})").alias("evidence"))
@@ -307,10 +309,13 @@ def toxicity_scores(
     chosen_terms = np.frombuffer(b"".join(r.chosen for r in held), np.int64)
     chosen_by = np.repeat(np.arange(len(held)), [len(r.chosen) // 8 for r in held])
     index = ExampleIndex((chosen_by, chosen_terms), [np.frombuffer(r.words, np.uint64) for r in held], terms.count)
+    # How many equal examples an entry stands for, and the share of toxic ones among them.
+    copies = np.array([r.copies for r in held])
     example_label = np.array([r.label for r in held])
     example_id = [r.doc_id for r in held]
-    plain = [r.label for r in held if not r.chosen]
-    prior = float((toxic - example_label.sum() + sum(plain)) / max(1, total - len(held) + len(plain)))
+    plain = np.array([not r.chosen for r in held])
+    toxic_copies = copies * example_label
+    prior = float((toxic - toxic_copies[~plain].sum()) / max(1, total - copies[~plain].sum()))
     del held
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -321,7 +326,11 @@ def toxicity_scores(
                 best, cosine = index.nearest(chunk, terms, NEIGHBOURS)
                 near = cosine > 0
                 best = np.where(near, best, 0)
-                vote = cosine**VOTE_POWER
+                # The nearest examples, copies included; the last entry may count in part.
+                counted = np.where(near, copies[best], 0)
+                counted = np.clip(NEIGHBOURS - np.cumsum(counted, axis=1) + counted, 0, counted)
+                near &= counted > 0
+                vote = cosine**VOTE_POWER * counted
                 votes = (vote * example_label[best]).sum(axis=1)
                 evidence = pa.StructArray.from_arrays(
                     [ids.take(pa.array(best[near])), pa.array(example_label[best[near]]), pa.array(cosine[near])],
