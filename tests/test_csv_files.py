@@ -6,7 +6,7 @@ import tempfile
 from pathlib import Path
 
 from wardflow import presets
-from wardflow.sources.csv_files import read_observation_csv
+from wardflow.sources.csv_files import files_by_form, read_observation_csv
 
 # Made up for the test: an export file with its columns in another order, a
 # missing column, quoted commas and quotes, null tokens and a '.0' key.
@@ -38,3 +38,20 @@ def test_files_may_order_their_columns_differently(spark):
     (folder / "b.csv").write_text('labresult,patientunitstayid,labname\n7.4,-2,"p\nH "\n')
     rows = read_observation_csv(spark, str(folder)).select(presets.KEY, "labname", "labresult").collect()
     assert sorted(map(tuple, rows)) == [(-2, "p\nH ", 7.4), (1, "pH", 7.3)]
+
+
+def test_only_files_with_line_breaks_in_fields_are_read_whole(spark, tmp_path):
+    header = "patientunitstayid,celllabel,offset\n"
+    # Made-up notes.
+    (tmp_path / "plain.csv").write_text(header + "".join(f'{k},"note ""{k}"", calm",{k}.5\n' for k in range(3000)))
+    (tmp_path / "breaks.csv").write_text(header + '9001,"two\nlines",1\n9002,"a ""quote""\nand more",2\n')
+    assert {breaks: len(files) for (_, breaks), files in files_by_form(spark, str(tmp_path)).items()} == {False: 1, True: 1}
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        rows = read_observation_csv(spark, str(tmp_path))
+        assert rows.where("offset > 2").rdd.getNumPartitions() > 3
+        notes = {r[presets.KEY]: r["celllabel"] for r in rows.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert notes == {k: f'note "{k}", calm' for k in range(3000)} | {9001: "two\nlines", 9002: 'a "quote"\nand more'}

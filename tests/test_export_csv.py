@@ -124,3 +124,9 @@ def test_matches_python_csv_on_stored_exports(spark, sf001):
     for k, rec in want_valid.items():
         for c in ("nursingchartvalue", "celllabel", "age", "ethnicity", "gender", "labname"):
             assert got_rows[k][c] == rec.get(c), (k, c)
+
+
+def test_quoted_header_names(spark):
+    lines = [("q.csv", 1, '"patientunitstayid","labname",offset'), ("q.csv", 2, '7,"pH",1.5')]
+    rows, rejects = export_csv.ingest(spark.createDataFrame(lines, "file_name string, line_no bigint, line string"))
+    assert rows.select(presets.KEY, "labname", "offset").collect() == [(7, "pH", 1.5)] and rejects.count() == 0

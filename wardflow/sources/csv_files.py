@@ -36,28 +36,36 @@ def _clean(c: str) -> Column:
 
 
 # Fields may hold commas, quotes, outer spaces and line breaks.
-READ_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true", "inferSchema": "false", "mode": "PERMISSIVE"}
+READ_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "inferSchema": "false", "mode": "PERMISSIVE"}
 
 
-def files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
-    """The files under `path`, grouped by their first line."""
+def files_by_form(spark: SparkSession, path: str) -> dict[tuple[str, bool], list[str]]:
+    """The files under `path`, grouped by their first line and by whether a field may hold a line break.
+
+    Such a field leaves an odd number of quotes on the line where it begins.
+    """
     place = F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row"))
     lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), "value", place.alias("place"))
-    first = lines.groupBy("file").agg(F.min_by("value", "place").alias("header"))
-    groups = first.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files"))
-    return {r["header"]: r["files"] for r in groups.collect()}
+    odd = F.length(F.regexp_replace("value", '[^"]', "")) % 2 == 1
+    forms = lines.groupBy("file").agg(F.min_by("value", "place").alias("header"), F.max(odd).alias("breaks"))
+    groups = forms.groupBy("header", "breaks").agg(F.sort_array(F.collect_list("file")).alias("files"))
+    return {(r["header"], r["breaks"]): r["files"] for r in groups.collect()}
 
 
 def read_observation_csv(spark: SparkSession, path: str) -> DataFrame:
     """Observation rows of the CSV files under `path`, typed as the observation tables.
 
     Fields are matched to columns by each file's own header: Spark names the columns of
-    a scan after one file, so files with the same header are scanned together. A field
+    a scan after one file, so files with the same header are scanned together. Only files
+    with line breaks inside fields are read whole by one task each; all others are split. A field
     that is not a valid number or key is null here; use the line parser
     (`sources.export_csv`) to quarantine such lines with a reason.
     """
     cols = {c: "string" for c in presets.EXPORT_COLUMNS}
-    scans = [conform(spark.read.options(**READ_OPTIONS).csv(files), cols) for files in files_by_header(spark, path).values()]
+    scans = [
+        conform(spark.read.options(**READ_OPTIONS, multiLine=breaks).csv(files), cols)
+        for (_, breaks), files in files_by_form(spark, path).items()
+    ]
     text = reduce(DataFrame.unionByName, scans, spark.createDataFrame([], ", ".join(f"`{c}` string" for c in cols)))
     typed = []
     for c, t in EXPORT_TYPES.items():

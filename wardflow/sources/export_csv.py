@@ -50,13 +50,17 @@ def _nullify(field: Column) -> Column:
     return F.when(~field.isin(list(presets.NULL_TOKENS)), field)
 
 
+def _fields(line: Column) -> Column:
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(NEXT_FIELD), 1)
+
+
 def headers(lines: DataFrame) -> DataFrame:
     """Per file: its field count and the 1-based field position of each export column (0 if absent).
 
-    Line 1 is the header; a byte-order mark and a trailing \\r are removed.
+    Line 1 is the header; a byte-order mark, a trailing \\r and quotes around names are removed.
     """
     head = lines.filter(F.col("line_no") == 1)
-    names = F.split(F.regexp_replace(_strip_cr(F.col("line")), f"^{BOM}", ""), ",")
+    names = F.transform(_fields(F.regexp_replace(_strip_cr(F.col("line")), f"^{BOM}", "")), _unquote)
     return head.select(
         "file_name",
         F.size(names).alias("_n_names"),
@@ -74,8 +78,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     body = body.filter(F.col("_text") != F.lit(""))
     joined = body.join(headers(lines), "file_name", "left")
     well_formed = F.col("_text").rlike(WELL_FORMED_LINE)
-    split = F.regexp_extract_all(F.concat(F.lit(","), F.col("_text")), F.lit(NEXT_FIELD), 1)
-    cleaned = F.transform(split, lambda f: _nullify(_unquote(f)))
+    cleaned = F.transform(_fields(F.col("_text")), lambda f: _nullify(_unquote(f)))
     stage = joined.select(
         "file_name",
         "line_no",
