@@ -10,6 +10,7 @@ from support import assert_same, normalized, sql
 
 from wardflow import presets
 from wardflow.operators import reshape
+from wardflow.sources import export_csv
 from wardflow.sources.tables import read_table
 from wardflow.streaming import export_stream, observation_streams, wide_increments
 
@@ -66,45 +67,41 @@ def test_load_counts_in_batches_and_after_restart(spark, sf001, obs):
 
 def test_wide_increments_after_each_batch_and_replay(spark, sf001, obs):
     root = tempfile.mkdtemp(prefix="wardflow-stream-test-")
-    landing, table_dir, ck = f"{root}/landing", f"{root}/table", f"{root}/ck"
-    table = wide_increments.WideTableIncrements(table_dir)
+    landing, table, ck = f"{root}/landing", f"{root}/table", f"{root}/ck"
     chunks = _chunks(obs)
     loaded = None
     for chunk in chunks:
         _land(chunk, landing)
-        q = wide_increments.start_wide_increments(spark, landing, obs.schema, table_dir, ck)
-        q.awaitTermination()
+        wide_increments.start_wide_increments(spark, landing, obs.schema, table, ck).awaitTermination()
         loaded = chunk if loaded is None else loaded.unionByName(chunk)
         expected = reshape.wide_table(reshape.dedupe_records(loaded))
-        got = table.current(spark)
-        assert normalized(got.collect()) == normalized(expected.collect())
-    before = normalized(table.current(spark).collect())
-    _land(chunks[0], landing)  # a committed day's records land again
-    q = wide_increments.start_wide_increments(spark, landing, obs.schema, table_dir, ck)
-    q.awaitTermination()
-    assert normalized(table.current(spark).collect()) == before
-    assert_same(table.current(spark), sql("wide_table_of_distinct_records"), sf001)
+        assert normalized(wide_increments.current_wide_table(spark, table).collect()) == normalized(expected.collect())
+    days = normalized(wide_increments.merged_days(spark, table).collect())
+    _land(chunks[0], landing)  # a merged day's records land again
+    wide_increments.start_wide_increments(spark, landing, obs.schema, table, ck).awaitTermination()
+    assert normalized(wide_increments.merged_days(spark, table).collect()) == days
+    assert_same(wide_increments.current_wide_table(spark, table), sql("wide_table_of_distinct_records"), sf001)
 
 
 def test_export_ingest_restart_parses_each_file_once(spark, sf001):
     lines = spark.read.parquet(f"{sf001}/export_lines.parquet")
     root = tempfile.mkdtemp(prefix="wardflow-stream-test-")
-    landing, rows, quarantine, ck = f"{root}/landing", f"{root}/rows", f"{root}/quarantine", f"{root}/ck"
+    landing, table, ck = f"{root}/landing", f"{root}/table", f"{root}/ck"
     files = sorted(r[0] for r in lines.select("file_name").distinct().collect())
     half = files[: max(1, len(files) // 2)]
     _land(lines.filter(F.col("file_name").isin(half)), landing)
-    export_stream.start_export_ingest(spark, landing, lines.schema, rows, quarantine, ck).awaitTermination()
+    export_stream.start_export_ingest(spark, landing, lines.schema, table, ck).awaitTermination()
     rest = lines.filter(~F.col("file_name").isin(half))
     if rest.limit(1).count():
         _land(rest, landing)
-    export_stream.start_export_ingest(spark, landing, lines.schema, rows, quarantine, ck).awaitTermination()
-    export_stream.start_export_ingest(spark, landing, lines.schema, rows, quarantine, ck).awaitTermination()
-    got = export_stream.ingested_rows(spark, rows)
+    export_stream.start_export_ingest(spark, landing, lines.schema, table, ck).awaitTermination()
+    export_stream.start_export_ingest(spark, landing, lines.schema, table, ck).awaitTermination()
+    got = export_stream.ingested_rows(spark, table)
     keys = got.groupBy("file_name", "line_no").count()
     assert keys.filter("count > 1").count() == 0
-    rows_batch, rejects_batch = export_stream.export_csv.ingest(lines)
+    rows_batch, rejects_batch = export_csv.ingest(lines)
     assert normalized(got.collect()) == normalized(rows_batch.collect())
-    assert normalized(export_stream.quarantined_lines(spark, quarantine).collect()) == normalized(rejects_batch.collect())
+    assert normalized(export_stream.quarantined_lines(spark, table).collect()) == normalized(rejects_batch.collect())
     assert presets.KEY in got.columns
 
 
@@ -114,50 +111,18 @@ def test_wide_increments_day_by_day_on_hand_built_rows(spark):
     rows = observation_rows() + [_row(500, 40, 20, nursingchartcelltypevalname="GCS Total", nursingchartvalue="9")]
     obs = spark.createDataFrame(rows, OBS_SCHEMA)
     root = tempfile.mkdtemp(prefix="wardflow-stream-test-")
-    landing, table_dir, ck = f"{root}/landing", f"{root}/table", f"{root}/ck"
-    table = wide_increments.WideTableIncrements(table_dir)
+    landing, table, ck = f"{root}/landing", f"{root}/table", f"{root}/ck"
     days = sorted({r["d"] for r in obs.select(F.to_date("loaded_at").alias("d")).distinct().collect()})
     for day in days:
         _land(obs.filter(F.to_date("loaded_at") == F.lit(day)), landing)
-        wide_increments.start_wide_increments(
-            spark, landing, obs.schema, table_dir, ck, snapshot_every=3
-        ).awaitTermination()
+        wide_increments.start_wide_increments(spark, landing, obs.schema, table, ck).awaitTermination()
         so_far = reshape.dedupe_records(obs.filter(F.to_date("loaded_at") <= F.lit(day)))
-        assert normalized(table.current(spark).collect()) == normalized(reshape.wide_table(so_far).collect())
-        keys = {r[presets.KEY] for r in table.current(spark).collect()}
+        got = wide_increments.current_wide_table(spark, table).collect()
+        assert normalized(got) == normalized(reshape.wide_table(so_far).collect())
+        keys = {r[presets.KEY] for r in got}
         assert (40 in keys) == (day >= days[-1])
 
 
-def test_update_log_snapshots_keep_the_current_table(spark):
-    from wardflow.streaming.state_tables import UpdateLog
-
-    root = tempfile.mkdtemp(prefix="wardflow-update-log-")
-    with_snapshots = UpdateLog(f"{root}/a", ("k",), snapshot_every=2)
-    without = UpdateLog(f"{root}/b", ("k",), snapshot_every=0)
-    batches = [[(1, 10), (2, 20)], [(2, 21)], [(3, 30)], [(1, 11), (3, 31)], [(4, 40)]]
-    for i, rows in enumerate(batches):
-        df = spark.createDataFrame(rows, "k int, v int")
-        with_snapshots.append(df, i)
-        without.append(df, i)
-    a = sorted(map(tuple, with_snapshots.current(spark, ["k", "v"]).collect()))
-    b = sorted(map(tuple, without.current(spark, ["k", "v"]).collect()))
-    assert a == b == [(1, 11), (2, 21), (3, 31), (4, 40)]
-
-
-def test_update_log_replayed_batch_gives_one_row_per_key(spark):
-    from wardflow.streaming.state_tables import UpdateLog
-
-    log = UpdateLog(tempfile.mkdtemp(prefix="wardflow-update-log-"), ("k",), snapshot_every=0)
-    first = spark.createDataFrame([(1, 10), (2, 20)], "k int, v int")
-    second = spark.createDataFrame([(2, 21)], "k int, v int")
-    log.append(first, 0)
-    log.append(second, 1)
-    log.append(second, 1)  # the same batch written again after a failure
-    assert log.written(spark, 1) and not log.written(spark, 2)
-    assert sorted(map(tuple, log.current(spark, ["k", "v"]).collect())) == [(1, 10), (2, 21)]
-    assert sorted(map(tuple, log.current(spark, ["k", "v"], upto=0).collect())) == [(1, 10), (2, 20)]
-
-
 def test_records_loaded_out_of_order_all_count(spark, sf001, tmp_path):
     """One file per batch, newest records first: nothing is too late."""
     records = read_table(spark, sf001, "observations")
@@ -175,39 +140,25 @@ def test_records_loaded_out_of_order_all_count(spark, sf001, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out")).count() == records.select("obs_id").distinct().count()
 
 
-def test_load_day_in_parts_and_new_checkpoint(spark, sf001, obs):
-    """Every load day is split over two runs, the second with a new checkpoint that reads all files again."""
+def test_load_days_in_parts(spark, sf001, obs):
+    """Every load day is split over two runs."""
     root = tempfile.mkdtemp(prefix="wardflow-stream-test-")
-    landing, table_dir = f"{root}/landing", f"{root}/table"
+    landing, table = f"{root}/landing", f"{root}/table"
     for part in range(2):
         _land(obs.filter(F.pmod("obs_id", F.lit(2)) == part), landing)
-        wide_increments.start_wide_increments(spark, landing, obs.schema, table_dir, f"{root}/ck{part}").awaitTermination()
-    assert_same(wide_increments.WideTableIncrements(table_dir).current(spark), sql("wide_table_of_distinct_records"), sf001)
-
-
-def test_unrecorded_attempts_and_replays_do_not_show(spark, tmp_path):
-    from wardflow.streaming.commits import CommittedBatches
-
-    table = CommittedBatches(str(tmp_path), "a")
-    assert table.read(spark, "rows") is None and not table.committed(spark, 0)
-    rows = spark.createDataFrame([(1, 0.6)], "k int, v double")
-    rows.write.parquet(f"{tmp_path}/rows/attempt=20260101T000000000-half")
-    assert table.read(spark, "rows") is None
-    table.append(0, {"rows": rows})
-    table.append(0, {"rows": rows.withColumn("v", F.lit(0.6000000000000001))})
-    assert [tuple(r) for r in table.read(spark, "rows").collect()] == [(1, 0.6, 0)]
-    other = CommittedBatches(str(tmp_path), "b")
-    assert table.committed(spark, 0) and not other.committed(spark, 0)
-    other.append(0, {"rows": rows})
-    assert table.read(spark, "rows").count() == 2
+        wide_increments.start_wide_increments(spark, landing, obs.schema, table, f"{root}/ck").awaitTermination()
+    assert_same(wide_increments.current_wide_table(spark, table), sql("wide_table_of_distinct_records"), sf001)
 
 
 def test_every_day_of_one_batch_is_merged_in_order(spark, obs, tmp_path):
-    table = wide_increments.WideTableIncrements(str(tmp_path))
-    table.merge_batch(obs, 0)
-    loaded = obs.select("obs_id", F.to_date("loaded_at").alias("load_date")).distinct()
-    days = table.committed_days(spark).select("load_date", "n_records").collect()
+    landing, table = str(tmp_path / "landing"), str(tmp_path / "table")
+    _land(obs, landing)
+    wide_increments.start_wide_increments(spark, landing, obs.schema, table, str(tmp_path / "ck")).awaitTermination()
+    counting = reshape.drop_sentinel_rows(reshape.keyed(obs))
+    loaded = counting.select("obs_id", F.to_date("loaded_at").alias("load_date")).distinct()
+    days = wide_increments.merged_days(spark, table).collect()
     assert sorted(days) == sorted(loaded.groupBy("load_date").count().collect())
     for day in (sorted(d["load_date"] for d in days)[k] for k in (0, len(days) // 2)):
         expected = reshape.wide_table(reshape.dedupe_records(obs.filter(F.to_date("loaded_at") <= F.lit(day))))
-        assert normalized(table.after_day(spark, day).collect()) == normalized(expected.collect())
+        got = wide_increments.current_wide_table(spark, table, day)
+        assert normalized(got.collect()) == normalized(expected.collect())

@@ -54,7 +54,7 @@ def _fields(line: Column) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(NEXT_FIELD), 1)
 
 
-def headers(lines: DataFrame) -> DataFrame:
+def headers(lines: DataFrame, *others: str) -> DataFrame:
     """Per file: its field count and the 1-based field position of each export column (0 if absent).
 
     Line 1 is the header; a byte-order mark, a trailing \\r and quotes around names are removed.
@@ -63,20 +63,29 @@ def headers(lines: DataFrame) -> DataFrame:
     names = F.transform(_fields(F.regexp_replace(_strip_cr(F.col("line")), f"^{BOM}", "")), _unquote)
     return head.select(
         "file_name",
+        *others,
         F.size(names).alias("_n_names"),
         *[F.array_position(names, F.lit(c)).cast("int").alias(f"_p_{c}") for c in presets.EXPORT_COLUMNS],
     )
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Every body line with its header-mapped raw columns and its reject reason (null if valid).
+    """Every body line with its header-mapped raw columns and its reject reason (null if valid)."""
+    return parse_joined(body_lines(lines).join(headers(lines), "file_name", "left"))
+
+
+def body_lines(lines: DataFrame) -> DataFrame:
+    """The non-empty lines below the header."""
+    body = lines.filter(F.col("line_no") > 1).withColumn("_text", _strip_cr(F.col("line")))
+    return body.filter(F.col("_text") != F.lit(""))
+
+
+def parse_joined(joined: DataFrame) -> DataFrame:
+    """Parse body lines joined with their file's header.
 
     Fields are split once per line, unquoted and null-token-cleaned with one
     array transform, then picked by the file's header positions.
     """
-    body = lines.filter(F.col("line_no") > 1).withColumn("_text", _strip_cr(F.col("line")))
-    body = body.filter(F.col("_text") != F.lit(""))
-    joined = body.join(headers(lines), "file_name", "left")
     well_formed = F.col("_text").rlike(WELL_FORMED_LINE)
     cleaned = F.transform(_fields(F.col("_text")), lambda f: _nullify(_unquote(f)))
     stage = joined.select(
@@ -110,12 +119,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return mapped.withColumn("reason", reason)
 
 
-def typed_rows(parsed: DataFrame) -> DataFrame:
-    """Valid lines as observation rows: key as bigint, numeric columns as doubles, text as written.
-
-    Columns: file_name, line_no, the key, then the other export columns in export order.
-    """
-    valid = parsed.filter(F.col("reason").isNull())
+def typed_columns() -> list[Column]:
+    """file_name, line_no, the key as bigint, then the other export columns: numbers as doubles, text as written."""
     cols = [integer_key(F.col(presets.KEY)).alias(presets.KEY)]
     for c in presets.EXPORT_COLUMNS:
         if c == presets.KEY:
@@ -124,7 +129,12 @@ def typed_rows(parsed: DataFrame) -> DataFrame:
             cols.append(F.col(c).try_cast("double").alias(c))
         else:
             cols.append(F.col(c))
-    return valid.select(F.col("file_name"), F.col("line_no").cast("bigint"), *cols)
+    return [F.col("file_name"), F.col("line_no").cast("bigint"), *cols]
+
+
+def typed_rows(parsed: DataFrame) -> DataFrame:
+    """Valid lines as observation rows."""
+    return parsed.filter(F.col("reason").isNull()).select(*typed_columns())
 
 
 def rejects(parsed: DataFrame) -> DataFrame:

@@ -1,9 +1,10 @@
-"""Streaming jobs over observation records as they land.
+"""Running means and counts over observation records as they land.
 
 The source is a folder that receives Parquet files of observation records,
 in any order. Each record (obs_id) counts once, however late it or a copy of
-it arrives: the ids seen are kept as state, on disk (RocksDB). Progress and state live in
-the checkpoint folder, so a restarted query neither loses nor recounts records.
+it arrives: the ids seen are kept as state, on disk (RocksDB). What a record adds is
+appended to a table that only grows, and the current means and counts are an
+aggregation of that table, combined before any shuffle.
 """
 
 from __future__ import annotations
@@ -15,11 +16,14 @@ from pyspark.sql.types import StructType
 
 from wardflow import presets
 from wardflow.functions import chart_number, utc_date
-from wardflow.streaming.state_tables import UpdateLog
+from wardflow.streaming.landing import append_to, read_landing
 
 K = presets.KEY
 VITAL_NAME = "nursingchartcelltypevalname"
 
+VALUES_SCHEMA = f"{K} long, vital string, value double"
+KINDS_SCHEMA = "load_date date, kind string"
+
 
 def record_stream(
     spark: SparkSession,
@@ -28,29 +32,7 @@ def record_stream(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Distinct observation records from a landing folder, in arrival order."""
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    records = reader.parquet(source_dir)
-    return records.dropDuplicates([presets.RECORD_ID])
-
-
-def _run(query_df: DataFrame, log: UpdateLog, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
-    writer = (
-        query_df.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, batch_id: log.append(batch, batch_id))
-        .option("checkpointLocation", checkpoint_dir)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
-
-
-def vital_means_query(records: DataFrame) -> DataFrame:
-    """Running count and mean of each listed vital per stay."""
-    value = chart_number("nursingchartvalue")
-    rows = records.filter(F.col(K).isNotNull() & F.col(VITAL_NAME).isin(list(presets.VITALS)))
-    rows = rows.select(K, F.col(VITAL_NAME).alias("vital"), value.alias("v")).filter(F.col("v").isNotNull())
-    return rows.groupBy(K, "vital").agg(F.count(F.lit(1)).alias("n_values"), F.sum("v").alias("sum_value"))
+    return read_landing(spark, source_dir, schema, max_files_per_trigger).dropDuplicates([presets.RECORD_ID])
 
 
 def start_vital_means(
@@ -62,14 +44,18 @@ def start_vital_means(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    records = record_stream(spark, source_dir, schema, max_files_per_trigger)
-    log = UpdateLog(table_dir, (K, "vital"), checkpoint=checkpoint_dir)
-    return _run(vital_means_query(records), log, checkpoint_dir, available_now)
+    """Append every value of a listed vital that counts, once per record."""
+    records = read_landing(spark, source_dir, schema, max_files_per_trigger)
+    listed = F.col(K).isNotNull() & F.col(VITAL_NAME).isin(list(presets.VITALS))
+    value = chart_number("nursingchartvalue")
+    values = records.where(listed & value.isNotNull()).select(presets.RECORD_ID, K, F.col(VITAL_NAME).alias("vital"), value.alias("value"))
+    return append_to(values.dropDuplicates([presets.RECORD_ID]).drop(presets.RECORD_ID), table_dir, checkpoint_dir, available_now)
 
 
 def current_vital_means(spark: SparkSession, table_dir: str) -> DataFrame:
-    table = UpdateLog(table_dir, (K, "vital")).current(spark, [K, "vital", "n_values", "sum_value"])
-    return table.select(K, "vital", "n_values", (F.col("sum_value") / F.col("n_values")).alias("mean_value"))
+    """Number and mean of the values of each listed vital per stay."""
+    values = spark.read.schema(VALUES_SCHEMA).parquet(table_dir)
+    return values.groupBy(K, "vital").agg(F.count("value").alias("n_values"), F.avg("value").alias("mean_value"))
 
 
 def record_kind() -> F.Column:
@@ -86,12 +72,6 @@ def record_kind() -> F.Column:
     )
 
 
-def load_counts_query(records: DataFrame) -> DataFrame:
-    """Records per UTC load date and record kind."""
-    rows = records.select(utc_date("loaded_at").alias("load_date"), record_kind().alias("kind"))
-    return rows.groupBy("load_date", "kind").agg(F.count(F.lit(1)).alias("n_records"))
-
-
 def start_load_counts(
     spark: SparkSession,
     source_dir: str,
@@ -101,10 +81,13 @@ def start_load_counts(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    records = record_stream(spark, source_dir, schema, max_files_per_trigger)
-    log = UpdateLog(table_dir, ("load_date", "kind"), checkpoint=checkpoint_dir)
-    return _run(load_counts_query(records), log, checkpoint_dir, available_now)
+    """Append the UTC load date and kind of every record once."""
+    records = read_landing(spark, source_dir, schema, max_files_per_trigger)
+    kinds = records.select(presets.RECORD_ID, utc_date("loaded_at").alias("load_date"), record_kind().alias("kind"))
+    return append_to(kinds.dropDuplicates([presets.RECORD_ID]).drop(presets.RECORD_ID), table_dir, checkpoint_dir, available_now)
 
 
 def current_load_counts(spark: SparkSession, table_dir: str) -> DataFrame:
-    return UpdateLog(table_dir, ("load_date", "kind")).current(spark, ["load_date", "kind", "n_records"])
+    """Records per UTC load date and record kind."""
+    kinds = spark.read.schema(KINDS_SCHEMA).parquet(table_dir)
+    return kinds.groupBy("load_date", "kind").agg(F.count(F.lit(1)).alias("n_records"))
