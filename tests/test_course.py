@@ -21,6 +21,7 @@ CASES = [
     ("wide_table_changes", course.wide_table_changes),
     ("matched_controls", course.matched_controls),
     ("measure_overlaps", quality.measure_overlap_estimates),
+    ("measure_outliers", quality.measure_outliers),
 ]
 
 

@@ -83,6 +83,7 @@ REPORTING_JOBS = {
     "low_pressure_periods": course.low_pressure_periods,
     "monitoring_episodes": course.monitoring_episodes,
     "wide_table_changes": course.wide_table_changes,
+    "measure_outliers": quality.measure_outliers,
     "matched_controls": course.matched_controls,
 }
 

@@ -343,3 +343,36 @@ def measure_overlap_estimates(spark: SparkSession, data_dir: str, out_dir: str |
     """Stays shared by each pair of averaged measures, estimated from stored summaries."""
     stored = saved_table(spark, measure_summaries(tables.observations(spark, data_dir)), "measure_summaries", out_dir)
     return measure_overlaps(stored)
+
+
+# Values further from the middle half than so many times its width are outliers.
+OUTLIER_WIDTHS = 3.0
+
+
+def measured_values(obs: DataFrame) -> DataFrame:
+    """obs_id, measure, stay and value of every height, weight, averaged lab and averaged vital, once per record."""
+    finite = lambda c: F.when(F.abs(c) < F.lit(float("inf")), F.col(c))
+    entry = lambda name, value: F.struct(name.alias("measure"), value.alias("value"))
+    entries = F.array(
+        *[entry(F.lit(c), finite(c)) for c in ("admissionheight", "admissionweight")],
+        entry(F.when(F.col("labname").isin(list(presets.LABS)), F.col("labname")), finite("labresult")),
+        entry(F.when(F.col(VITAL_NAME).isin(list(presets.VITALS)), F.col(VITAL_NAME)), chart_number("nursingchartvalue")),
+    )
+    rows = obs.select(presets.RECORD_ID, K, F.inline(entries)).where("measure is not null and value is not null")
+    return rows.distinct()
+
+
+def measure_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values far outside the middle half of their measure, such as heights typed in metres.
+
+    The quartiles are exact. They are taken from each measure's different values and how
+    often they occur, of which instruments and forms give some thousands, not from all rows.
+    """
+    values = measured_values(tables.observations(spark, data_dir))
+    counts = values.groupBy("measure", "value").agg(F.count(F.lit(1)).alias("n"))
+    quartiles = counts.groupBy("measure").agg(F.percentile("value", [0.25, 0.75], F.col("n")).alias("q"))
+    reach = OUTLIER_WIDTHS * (F.col("q")[1] - F.col("q")[0])
+    bounds = quartiles.select("measure", (F.col("q")[0] - reach).alias("low"), (F.col("q")[1] + reach).alias("high"))
+    # One row per measure.
+    found = values.join(F.broadcast(bounds), "measure").where("low - value > 1e-9 or value - high > 1e-9")
+    return found.select(presets.RECORD_ID, "measure", K, "value", "low", "high")
