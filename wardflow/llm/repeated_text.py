@@ -12,9 +12,10 @@ order, and equal neighbours are repeats. All repeated windows of a phrase hold
 its trigger, so they cover one range.
 
 Counts are by hash and combined in the map tasks, so a passage in a third of
-all documents is a handful of rows per task. A trigger with very many entries
-is spread over tasks by the content of its windows. Texts move once, to meet
-their ranges. Null text is empty. Rows that repeat id and text are two
+all documents is a handful of rows per task. An entry that occurs often is put
+in order from one of its places. A trigger with very many entries is spread
+over tasks by the content of its windows. Texts that lose something move once,
+to meet their ranges. Null text is empty. Rows that repeat id and text are two
 occurrences, and both lose the passage.
 """
 
@@ -160,6 +161,7 @@ def repeated_ranges(texts: DataFrame, span: int = SPAN, gram: int = GRAM, togeth
     """For rows `row`, `text`: the byte ranges `start`, `end` covered by strings of `span` bytes that start elsewhere too."""
     parsed = lambda emit, schema: texts.mapInArrow(_rows(span, gram, emit), schema)
     content_of = lambda p: mixed(p.content + p.trigger)
+    place_of = lambda row, start: mixed(row.view(np.uint64) + start.astype(np.uint64))
 
     triggers = (
         parsed(lambda chunk, p, row, start, seen: {"trigger": p.trigger, "content": content_of(p)}, "trigger long, content long")
@@ -173,16 +175,23 @@ def repeated_ranges(texts: DataFrame, span: int = SPAN, gram: int = GRAM, togeth
 
     def entries_of_several(chunk, p, row, start, seen):
         k = passes(several, p.trigger)
-        return {"trigger": p.trigger[k], "content": content_of(p)[k]}
+        return {"trigger": p.trigger[k], "content": content_of(p)[k], "place": place_of(row, start)[k]}
 
     entries = (
-        parsed(entries_of_several, "trigger long, content long")
+        parsed(entries_of_several, "trigger long, content long, place long")
         .groupBy("trigger", "content")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.count(F.lit(1)).alias("n"), F.min("place").alias("place"))
         .checkpoint()
     )
     repeated = entries.where("n > 1").select(F.col("content").alias("key"))
     known = bit_table(repeated, "key")
+
+    def taken_as_known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(passes(known, np.asarray(batch.column("content")).view(np.uint64)))).select(["place"])
+
+    # One place for each entry that passes as repeated, also for those that pass by chance.
+    chosen = bit_table(entries.select("content", "place").mapInArrow(taken_as_known, "place long"), "place")
     crowded = bit_table(entries.groupBy("trigger").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > together), "trigger")
 
     # Phrases that are repeated as a whole: by their trigger if it has one entry, else by their content.
@@ -196,15 +205,16 @@ def repeated_ranges(texts: DataFrame, span: int = SPAN, gram: int = GRAM, togeth
         triggers.where("not several").select(F.col("trigger").alias("key")).union(repeated), "key", "left_semi"
     )
 
-    # Each entry of the other triggers, once per task.
-    def opened(p: Phrases, seen: set[int], many: bool) -> np.ndarray:
+    # Each entry of the other triggers, from one of its places; a place that passes by chance adds a copy, which changes nothing.
+    def opened(p: Phrases, row: np.ndarray, start: np.ndarray, seen: set[int], many: bool) -> np.ndarray:
         k = np.flatnonzero(passes(several, p.trigger) & (passes(crowded, p.trigger) == many))
+        k = k[~passes(known, content_of(p)[k]) | passes(chosen, place_of(row, start)[k])]
         often = passes(known, content_of(p)[k])
         new = [not o or not (c in seen or seen.add(c)) for o, c in zip(often.tolist(), content_of(p)[k].tolist())]
         return k[np.array(new, bool)]
 
     def entry_texts(chunk, p, row, start, seen):
-        k, data = opened(p, seen, many=False), chunk.data.tobytes()
+        k, data = opened(p, row, start, seen, many=False), chunk.data.tobytes()
         ends = p.start[k] + p.windows[k] + span - 1
         texts = [data[a:b] for a, b in zip(p.start[k].tolist(), ends.tolist())]
         return {"trigger": p.trigger[k], "row": row[k], "start": start[k], "entry": pa.array(texts, pa.binary())}
@@ -220,7 +230,7 @@ def repeated_ranges(texts: DataFrame, span: int = SPAN, gram: int = GRAM, togeth
         return ranges
 
     def entry_windows(chunk, p, row, start, seen):
-        k = opened(p, seen, many=True)
+        k = opened(p, row, start, seen, many=True)
         times = p.windows[k]
         step = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
         at = np.repeat(p.start[k], times) + step
@@ -250,7 +260,16 @@ def without_repeats(
     texts = docs.select(named(id_column).alias("doc_id"), F.coalesce(named(text_column), F.lit("")).alias("text"))
     texts = texts.withColumn("row", F.xxhash64("doc_id", "text"))
     ranges = repeated_ranges(texts.select("row", "text"), span, gram)
-    cuts = ranges.groupBy("row").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("cuts"))
+    cuts = ranges.groupBy("row").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("cuts")).checkpoint()
+    have_cuts = bit_table(cuts, "row")
+
+    def with_cuts(expected: bool):
+        def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                found = passes(have_cuts, np.asarray(batch.column("row")).view(np.uint64))
+                yield batch.filter(pa.array(found == expected))
+
+        return texts.mapInArrow(rows, texts.schema)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
@@ -279,7 +298,10 @@ def without_repeats(
                     }
                 )
 
-    return texts.join(cuts, "row", "left").select("doc_id", "text", "cuts").mapInArrow(
+    # Only texts that may lose something move to meet their cuts.
+    met = with_cuts(True).join(cuts, "row", "left").select("doc_id", "text", "cuts")
+    untouched = with_cuts(False).select("doc_id", "text", F.lit(None).cast(cuts.schema["cuts"].dataType).alias("cuts"))
+    return met.union(untouched).mapInArrow(
         cut,
         f"doc_id {dict(texts.dtypes)['doc_id']}, n_bytes long, removed array<struct<start:long,end:long>>, kept binary",
     )
