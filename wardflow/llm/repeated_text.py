@@ -263,13 +263,12 @@ def without_repeats(
     cuts = ranges.groupBy("row").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("cuts")).checkpoint()
     have_cuts = bit_table(cuts, "row")
 
-    def with_cuts(expected: bool):
-        def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                found = passes(have_cuts, np.asarray(batch.column("row")).view(np.uint64))
-                yield batch.filter(pa.array(found == expected))
+    def in_cuts(batch: pa.RecordBatch) -> np.ndarray:
+        return passes(have_cuts, np.asarray(batch.column("row")).view(np.uint64))
 
-        return texts.mapInArrow(rows, texts.schema)
+    def with_cuts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(in_cuts(batch)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
@@ -298,10 +297,13 @@ def without_repeats(
                     }
                 )
 
+    def untouched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rest = batch.filter(pa.array(~in_cuts(batch)))
+            columns = {"doc_id": rest.column("doc_id"), "text": rest.column("text"), "cuts": pa.nulls(rest.num_rows)}
+            yield from cut(iter([pa.record_batch(columns)]))
+
+    schema = f"doc_id {dict(texts.dtypes)['doc_id']}, n_bytes long, removed array<struct<start:long,end:long>>, kept binary"
     # Only texts that may lose something move to meet their cuts.
-    met = with_cuts(True).join(cuts, "row", "left").select("doc_id", "text", "cuts")
-    untouched = with_cuts(False).select("doc_id", "text", F.lit(None).cast(cuts.schema["cuts"].dataType).alias("cuts"))
-    return met.union(untouched).mapInArrow(
-        cut,
-        f"doc_id {dict(texts.dtypes)['doc_id']}, n_bytes long, removed array<struct<start:long,end:long>>, kept binary",
-    )
+    met = texts.mapInArrow(with_cuts, texts.schema).join(cuts, "row", "left").select("doc_id", "text", "cuts")
+    return met.mapInArrow(cut, schema).union(texts.mapInArrow(untouched, schema))
