@@ -162,3 +162,18 @@ def test_every_day_of_one_batch_is_merged_in_order(spark, obs, tmp_path):
         expected = reshape.wide_table(reshape.dedupe_records(obs.filter(F.to_date("loaded_at") <= F.lit(day))))
         got = wide_increments.current_wide_table(spark, table, day)
         assert normalized(got.collect()) == normalized(expected.collect())
+
+
+def test_state_lies_on_disk_whatever_the_session_uses(spark, obs):
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    in_memory = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    root = tempfile.mkdtemp(prefix="wardflow-stream-test-")
+    _land(obs.limit(10), f"{root}/landing")
+    before = spark.conf.get(provider)
+    spark.conf.set(provider, in_memory)
+    try:
+        observation_streams.start_load_counts(spark, f"{root}/landing", obs.schema, f"{root}/table", f"{root}/ck").awaitTermination()
+        assert spark.conf.get(provider) == in_memory
+    finally:
+        spark.conf.set(provider, before)
+    assert "RocksDBStateStoreProvider" in spark.read.text(f"{root}/ck/offsets/0").agg(F.concat_ws("", F.collect_list("value"))).first()[0]
