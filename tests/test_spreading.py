@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from odd_tables import OBS_SCHEMA, _row
 
 from wardflow.operators import spreading, timeline
+from wardflow.plans import cohort
 
 
 def _partitions(rows) -> int:
@@ -15,3 +18,17 @@ def test_days_of_stays_get_partitions_by_number_of_records(spark, monkeypatch):
     monkeypatch.setattr(spreading, "ROWS_PER_TASK", 10)
     obs = spark.createDataFrame([_row(n, n % 7, 1, offset=float(n)) for n in range(300)], OBS_SCHEMA)
     assert _partitions(timeline.by_day(obs, obs)) == 30
+
+
+def _stored(spark, obs) -> str:
+    folder = tempfile.mkdtemp(prefix="wardflow-spreading-test-")
+    obs.write.parquet(f"{folder}/observations.parquet")
+    return folder
+
+
+def test_distinct_records_get_partitions_by_number_of_records(spark, monkeypatch):
+    monkeypatch.setattr(spreading, "ROWS_PER_TASK", 10)
+    obs = spark.createDataFrame([_row(n // 2, n // 2 % 7, 1) for n in range(600)], OBS_SCHEMA)
+    folder = _stored(spark, obs)
+    kept = cohort.dedupe_observations(spark, folder, f"{folder}/kept")
+    assert kept.count() == 300 and len(kept.inputFiles()) > 40
