@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 
 from odd_tables import OBS_SCHEMA, _row
 
 from wardflow.operators import spreading, timeline
-from wardflow.plans import cohort
+from wardflow.plans import cohort, quality
 
 
 def _partitions(rows) -> int:
@@ -32,3 +33,12 @@ def test_distinct_records_get_partitions_by_number_of_records(spark, monkeypatch
     folder = _stored(spark, obs)
     kept = cohort.dedupe_observations(spark, folder, f"{folder}/kept")
     assert kept.count() == 300 and len(kept.inputFiles()) > 40
+
+
+def test_quality_report_gets_partitions_by_number_of_records(spark, monkeypatch):
+    monkeypatch.setattr(spreading, "ROWS_PER_TASK", 10)
+    obs = spark.createDataFrame([_row(n // 2, None, 1) for n in range(600)], OBS_SCHEMA)
+    report = quality.observation_quality_report(spark, _stored(spark, obs))
+    assert re.search(r"hashpartitioning\(obs_id#\d+L?, 60\)", report._jdf.queryExecution().toString())
+    found = {r["rule"]: (r["n_rows"], r["n_records"]) for r in report.collect()}
+    assert found["repeated_record"] == (300, 300) and found["null_key"] == (600, 300)

@@ -17,6 +17,7 @@ from wardflow import presets
 from wardflow.functions import chart_number, squeeze
 from wardflow.operators import features as feat
 from wardflow.operators import reshape
+from wardflow.operators.spreading import spread
 from wardflow.plans.cohort import stay_summary_of, wide_table_of
 from wardflow.plans.outputs import saved_table
 from wardflow.sources import tables
@@ -103,7 +104,8 @@ def observation_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "null_labresult": F.col("labname").isNotNull() & F.col("labresult").isNull(),
     }
     flags = obs.select(presets.RECORD_ID, *[F.coalesce(c, F.lit(False)).cast("int").alias(n) for n, c in rules.items()])
-    per_record = flags.groupBy(presets.RECORD_ID).agg(
+    # Nearly every record is a group of its own, so nothing is gained by grouping before the shuffle.
+    per_record = spread(flags, obs, presets.RECORD_ID).groupBy(presets.RECORD_ID).agg(
         F.count(F.lit(1)).alias("_rows"), *[F.sum(n).alias(n) for n in rules]
     )
     totals = per_record.agg(
