@@ -42,3 +42,11 @@ def test_quality_report_gets_partitions_by_number_of_records(spark, monkeypatch)
     assert re.search(r"hashpartitioning\(obs_id#\d+L?, 60\)", report._jdf.queryExecution().toString())
     found = {r["rule"]: (r["n_rows"], r["n_records"]) for r in report.collect()}
     assert found["repeated_record"] == (300, 300) and found["null_key"] == (600, 300)
+
+
+def test_labs_get_partitions_by_number_of_records(spark, monkeypatch):
+    monkeypatch.setattr(spreading, "ROWS_PER_TASK", 10)
+    obs = spark.createDataFrame([_row(n, n % 7, 1, labname="pH", offset=float(n)) for n in range(300)], OBS_SCHEMA)
+    labs = timeline.labs_with_latest_vitals(obs)
+    assert re.search(r"hashpartitioning\(patientunitstayid#\d+L?, _day#\d+L?, 30\)", labs._jdf.queryExecution().toString())
+    assert labs.count() == 300
